@@ -11,41 +11,47 @@ false positive rate is null), and no division can raise under ANSI mode.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def class_counts(predictions: DataFrame, label_col: str = "label",
-                 prediction_col: str = "prediction") -> DataFrame:
-    """``label, prediction, n``: rows per observed pair (labels and predictions as doubles)."""
+                 prediction_col: str = "prediction", groups: Sequence[str] = ()) -> DataFrame:
+    """``label, prediction, n``: rows per observed pair (labels and predictions as doubles).
+
+    With ``groups``, the pairs are counted within each group and every later
+    step evaluates each group on its own.
+    """
     return (predictions
-            .select(F.col(label_col).cast("double").alias("label"),
+            .select(*groups, F.col(label_col).cast("double").alias("label"),
                     F.col(prediction_col).cast("double").alias("prediction"))
-            .groupBy("label", "prediction").agg(F.count(F.lit(1)).alias("n")))
+            .groupBy(*groups, "label", "prediction").agg(F.count(F.lit(1)).alias("n")))
 
 
-def class_stats(counts: DataFrame) -> DataFrame:
+def class_stats(counts: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     """Per class: ``label, support, predicted, tp, N`` from a count table.
 
     Each count row contributes to its label's support and to its
     prediction's predicted count; grouping once gives all three.
     """
-    contrib = counts.select(F.explode(F.array(
+    contrib = counts.select(*groups, F.explode(F.array(
         F.struct(F.col("label").alias("c"), F.col("n").alias("support"), F.lit(0).cast("long").alias("predicted"),
                  F.when(F.col("label") == F.col("prediction"), F.col("n")).otherwise(F.lit(0)).cast("long").alias("tp")),
         F.struct(F.col("prediction").alias("c"), F.lit(0).cast("long").alias("support"), F.col("n").alias("predicted"),
                  F.lit(0).cast("long").alias("tp")),
-    )).alias("x")).select("x.*")
-    per = contrib.groupBy("c").agg(F.sum("support").alias("support"), F.sum("predicted").alias("predicted"),
+    )).alias("x")).select(*groups, "x.*")
+    per = contrib.groupBy(*groups, "c").agg(F.sum("support").alias("support"), F.sum("predicted").alias("predicted"),
                                    F.sum("tp").alias("tp"))
     per = per.where(F.col("support") > 0).withColumnRenamed("c", "label")
     # N over the class table: at most K rows, so one partition is enough.
-    return per.withColumn("N", F.sum("support").over(Window.partitionBy()))
+    return per.withColumn("N", F.sum("support").over(Window.partitionBy(*groups)))
 
 
-def per_class_metrics(counts: DataFrame) -> DataFrame:
-    """``label, support, N, precision, recall, fpr, f1`` per class."""
-    s = class_stats(counts)
+def per_class_metrics(counts: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
+    """``label, support, N, precision, recall, fpr, f1`` per class (and group)."""
+    s = class_stats(counts, groups)
     precision = F.when(F.col("predicted") == 0, F.lit(0.0)).otherwise(F.col("tp") / F.col("predicted"))
     recall = F.col("tp") / F.col("support")
     fpr = F.when(F.col("N") == F.col("support"), F.lit(None).cast("double")).otherwise(
@@ -53,7 +59,8 @@ def per_class_metrics(counts: DataFrame) -> DataFrame:
     m = (s.withColumn("precision", precision).withColumn("recall", recall).withColumn("fpr", fpr))
     pr = F.col("precision") + F.col("recall")
     f1 = F.when(pr == 0, F.lit(0.0)).otherwise(F.lit(2.0) * F.col("precision") * F.col("recall") / pr)
-    return m.withColumn("f1", f1).select("label", "support", "N", "precision", "recall", "fpr", "f1")
+    return m.withColumn("f1", f1).select(*groups, "label", "support", "tp", "N",
+                                         "precision", "recall", "fpr", "f1")
 
 
 def class_labels(counts: DataFrame) -> DataFrame:
@@ -157,6 +164,16 @@ def classification_report(counts: DataFrame) -> DataFrame:
     return out
 
 
+def grouped_summary(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Per group: ``n_rows``, ``accuracy`` and ``weighted_f1`` on that group's rows,
+    the classes being the group's own actual labels."""
+    m = per_class_metrics(counts, groups)
+    return m.groupBy(*groups).agg(
+        F.first("N").alias("n_rows"),
+        (F.sum("tp") / F.first("N")).alias("accuracy"),
+        F.sum(F.col("f1") * F.col("support") / F.col("N")).alias("weighted_f1"))
+
+
 def preview_predictions(predictions: DataFrame, order_col: str = "post_id", n: int = 100) -> DataFrame:
     """The ``n`` scored rows with the smallest ``order_col``: a repeatable preview.
 
