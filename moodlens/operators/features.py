@@ -77,9 +77,11 @@ def split_bucket(key_col: str, salt: str, buckets: int) -> F.Column:
 
     A hash of the key rather than a random draw keeps the split identical on
     every run and independent of partitioning, and puts copies of a row on
-    the same side.
+    the same side. The key is hashed as text, so a table read from CSV (all
+    strings) and the same table read from Parquet split alike.
     """
-    return F.pmod(F.xxhash64(F.lit(salt), F.col(key_col)), F.lit(buckets)).cast("int")
+    key = F.col(key_col).cast("string")
+    return F.pmod(F.xxhash64(F.lit(salt), key), F.lit(buckets)).cast("int")
 
 
 def with_split(df: DataFrame, key_col: str = "post_id", train_share: float = 0.8,

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodlens.functions.labels import CLASS_LABELS
+from moodlens.functions.time import utc_date, utc_hour
 
 NEGATIVE_CLASSES = (0, 1)
 POSITIVE_CLASSES = (3, 4)
@@ -53,7 +54,7 @@ def hashtag_sentiment(labelled: DataFrame) -> DataFrame:
 def hourly_index(labelled: DataFrame, ts_col: str = "created_at") -> DataFrame:
     """Per UTC hour: volume, mean class, negative and positive shares."""
     n = F.count(F.lit(1))
-    return (labelled.groupBy(F.date_trunc("hour", ts_col).alias("hour"))
+    return (labelled.groupBy(utc_hour(ts_col).alias("hour"))
             .agg(n.alias("n_posts"), F.avg("sentiment_class").cast("double").alias("mean_class"),
                  (F.count(F.when(_is_negative(), True)) / n).alias("negative_share"),
                  (F.count(F.when(F.col("sentiment_class").isin(*POSITIVE_CLASSES), True)) / n)
@@ -100,7 +101,7 @@ def approx_users_by_hour(labelled: DataFrame, rsd: float = 0.01, ts_col: str = "
     The sketch is merged map-side, so the shuffle carries one small sketch
     per task and group whatever the number of authors.
     """
-    return (labelled.groupBy(F.date_trunc("hour", ts_col).alias("hour"), "sentiment")
+    return (labelled.groupBy(utc_hour(ts_col).alias("hour"), "sentiment")
             .agg(F.approx_count_distinct("user_id", rsd).alias("n_users_approx")))
 
 
@@ -134,6 +135,12 @@ def label_share(labelled: DataFrame) -> DataFrame:
     return per.select("sentiment", total.alias("sample_posts"), (F.col("n") / total).alias("share_estimate"))
 
 
+def label_distribution(labelled: DataFrame) -> DataFrame:
+    """``sentiment, n, share``: posts per label and their share of all posts."""
+    per = labelled.groupBy("sentiment").agg(F.count(F.lit(1)).alias("n"))
+    return per.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy()))
+
+
 def frequent_tokens(tokens: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` most frequent tokens with their counts.
 
@@ -153,7 +160,7 @@ def delivery_lag(posts: DataFrame, late_after_seconds: int = 3600) -> DataFrame:
     """
     lag = (F.unix_micros("ingested_at") - F.unix_micros("created_at")) / F.lit(1_000_000.0)
     first = F.min("ingested_at").over(Window.partitionBy("post_id"))
-    rows = posts.select(F.to_date("created_at").alias("date"), lag.alias("lag_seconds"),
+    rows = posts.select(utc_date("created_at").alias("date"), lag.alias("lag_seconds"),
                         (F.col("ingested_at") > first).alias("resent"))
     n = F.count(F.lit(1))
     return (rows.groupBy("date")
@@ -166,4 +173,4 @@ def delivery_lag(posts: DataFrame, late_after_seconds: int = 3600) -> DataFrame:
 
 __all__ = ["CLASS_LABELS", "user_profile", "top_negative_users", "hashtag_sentiment", "hourly_index",
            "sliding_trend", "term_sentiment", "reply_flow", "approx_users_by_hour",
-           "sentence_length_quantiles", "sample_by_key", "label_share", "frequent_tokens", "delivery_lag"]
+           "sentence_length_quantiles", "sample_by_key", "label_share", "label_distribution", "frequent_tokens", "delivery_lag"]

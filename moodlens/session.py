@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -11,8 +12,9 @@ def build_session(master: str | None = None, app_name: str = "moodlens",
                   shuffle_partitions: int | None = None) -> SparkSession:
     """Return a SparkSession configured for this library.
 
-    UTC session time (all day and hour buckets are UTC), adaptive execution
-    with partition coalescing and skew-join splitting, and the UI off.
+    UTC session time, adaptive execution with partition coalescing and
+    skew-join splitting, stream state in RocksDB (per-post state outgrows
+    executor memory at scale), and the UI off.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -22,6 +24,8 @@ def build_session(master: str | None = None, app_name: str = "moodlens",
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
+               .config("spark.sql.streaming.stateStore.providerClass",
+                       "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
                .config("spark.ui.enabled", "false"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -38,6 +42,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        # A single-process session has no other node to share with, so a
+        # folder of this machine serves; it is made once and named in the
+        # session for every later job.
+        root = tempfile.mkdtemp(prefix="moodlens-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", root)
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     return root.rstrip("/")

@@ -1,8 +1,8 @@
 """Named Parquet tables of a folder, read as batch DataFrames or as streams.
 
 Every table lives in ``{folder}/{name}.parquet``. Streams read the same
-folder with a fixed schema and a file-name filter, so a landing folder that
-receives new Parquet files of one table can feed a job unchanged.
+folder with a fixed schema and a file-name filter, or a landing directory
+that receives new Parquet files of one table.
 """
 
 from __future__ import annotations
@@ -32,13 +32,23 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def read_stream(spark: SparkSession, folder: str, name: str, schema: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of table ``name`` landed in ``folder``.
+    """Stream the Parquet files of table ``name`` in ``folder``.
 
-    A landed table is either one file ``{name}.parquet`` or a directory of
-    that name holding part files; both are matched. The schema is fixed up
-    front (``STREAM_SCHEMAS`` by default), as a stream must not infer it.
+    Files named ``{name}.parquet`` landing in ``folder`` are picked up as they
+    arrive. The schema is fixed up front (``STREAM_SCHEMAS`` by default), as a
+    stream must not infer it.
     """
-    reader = spark.readStream.schema(schema or STREAM_SCHEMAS[name])
+    reader = (spark.readStream.schema(schema or STREAM_SCHEMAS[name])
+              .option("pathGlobFilter", f"{name}.parquet"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(folder, name))
+    return reader.parquet(folder.rstrip("/"))
+
+
+def read_landing(spark: SparkSession, path: str, schema: str,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream every Parquet file landing in the directory ``path``."""
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(path)
