@@ -155,20 +155,29 @@ def delivery_lag(posts: DataFrame, late_after_seconds: int = 3600) -> DataFrame:
     """Per UTC date of ``created_at``: rows, late rows and their share, the
     greatest lag, and rows re-sent after their post's first arrival.
 
-    The first arrival per post comes from a window partitioned by ``post_id``
-    (one shuffle); every other measure is a partial aggregation by date.
+    Copies are collapsed first, counted by (post, created_at, ingested_at),
+    and each post's first arrival is a separate aggregation; both combine
+    map-side. Joining them matches one first arrival per post, and a post
+    delivered a huge number of times is a skewed key that adaptive execution
+    splits on the larger side. No step gathers a post's rows in one task.
     """
+    arrivals = (posts.groupBy("post_id", "created_at", "ingested_at")
+                .agg(F.count(F.lit(1)).alias("k")))
+    firsts = posts.groupBy("post_id").agg(F.min("ingested_at").alias("first_ingested_at"))
     lag = (F.unix_micros("ingested_at") - F.unix_micros("created_at")) / F.lit(1_000_000.0)
-    first = F.min("ingested_at").over(Window.partitionBy("post_id"))
-    rows = posts.select(utc_date("created_at").alias("date"), lag.alias("lag_seconds"),
-                        (F.col("ingested_at") > first).alias("resent"))
-    n = F.count(F.lit(1))
+    rows = arrivals.join(firsts, "post_id").select(
+        utc_date("created_at").alias("date"), lag.alias("lag_seconds"), "k",
+        (F.col("ingested_at") > F.col("first_ingested_at")).alias("resent"))
+    n = F.sum("k")
     return (rows.groupBy("date")
-            .agg(n.alias("n_rows"), F.count(F.when(F.col("lag_seconds") > late_after_seconds, True)).alias("n_late"),
+            .agg(n.alias("n_rows"),
+                 F.sum(F.when(F.col("lag_seconds") > late_after_seconds, F.col("k")).otherwise(0)).alias("n_late"),
                  F.max("lag_seconds").alias("max_lag_seconds"),
-                 F.count(F.when(F.col("resent"), True)).alias("n_resent"))
-            .select("date", "n_rows", "n_late", (F.col("n_late") / F.col("n_rows")).alias("late_share"),
-                    "max_lag_seconds", "n_resent"))
+                 F.sum(F.when(F.col("resent"), F.col("k")).otherwise(0)).alias("n_resent"))
+            .select("date", F.col("n_rows").cast("long").alias("n_rows"),
+                    F.col("n_late").cast("long").alias("n_late"),
+                    (F.col("n_late") / F.col("n_rows")).alias("late_share"),
+                    "max_lag_seconds", F.col("n_resent").cast("long").alias("n_resent")))
 
 
 __all__ = ["CLASS_LABELS", "user_profile", "top_negative_users", "hashtag_sentiment", "hourly_index",

@@ -12,6 +12,30 @@ from moodlens.sources.tables import read_table
 
 LABEL_COL = "airline_sentiment"
 
+# The same results in plain SQL over the ``airline_posts`` table, for checks
+# against an independent engine.
+LABEL_MIX_PER_CARRIER_SQL = """
+WITH rows AS (SELECT DISTINCT * FROM airline_posts WHERE airline_sentiment IS NOT NULL),
+per AS (SELECT carrier, airline_sentiment, count(*) AS n FROM rows GROUP BY carrier, airline_sentiment)
+SELECT carrier, airline_sentiment, n, n / sum(n) OVER (PARTITION BY carrier) AS share FROM per
+"""
+
+NEGATIVE_REASON_MIX_PER_CARRIER_SQL = """
+WITH rows AS (SELECT DISTINCT * FROM airline_posts WHERE airline_sentiment = 'negative'),
+per AS (SELECT carrier, negative_reason, count(*) AS n FROM rows GROUP BY carrier, negative_reason)
+SELECT carrier, negative_reason, n, n / sum(n) OVER (PARTITION BY carrier) AS share FROM per
+"""
+
+LABEL_INDEX_SQL = """
+WITH per AS (SELECT airline_sentiment, count(*) AS n FROM airline_posts
+             WHERE text IS NOT NULL AND airline_sentiment IS NOT NULL GROUP BY airline_sentiment)
+SELECT airline_sentiment,
+       CAST(row_number() OVER (ORDER BY n DESC, airline_sentiment COLLATE "C" ASC) - 1 AS DOUBLE) AS label, n
+FROM per
+"""
+
+ROWS_WITH_TEXT_SQL = "SELECT * FROM airline_posts WHERE text IS NOT NULL"
+
 
 def labelled_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Rows with a text and a label, copies kept: the classifier's input."""

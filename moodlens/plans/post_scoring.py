@@ -18,6 +18,19 @@ from moodlens.operators import posts as P
 from moodlens.operators import scoring as S
 from moodlens.sources.tables import read_table
 
+# One row per post from its earliest delivery, in plain SQL over ``posts``,
+# for checks against an independent engine.
+EARLIEST_DELIVERY_PER_POST_SQL = """
+SELECT post_id,
+       arg_min_null(user_id, ingested_at) AS user_id,
+       arg_min_null(created_at, ingested_at) AS created_at,
+       arg_min_null(text, ingested_at) AS text,
+       min(ingested_at) AS first_ingested_at,
+       max(ingested_at) AS last_ingested_at,
+       count(*) AS deliveries
+FROM posts GROUP BY post_id
+"""
+
 POST_FIELDS = ("user_id", "created_at", "lang", "source", "text", "hashtags", "reply_to_post_id")
 
 
@@ -99,15 +112,18 @@ def write_backfill(scored: DataFrame, quarantine: DataFrame, table_path: str, qu
 
     Partition overwrite is dynamic: a run replaces exactly the dates it
     produces and leaves other dates of the table alone, so a re-run of the
-    same history gives the same table. Rows are clustered by date before the
-    write, so each date is written by few tasks instead of every task
-    writing a small file for every date.
+    same history gives the same table. Rows are range-partitioned on
+    ``(date, post_id)`` before the write: each task holds a contiguous slice
+    of dates and writes a file for few of them, and a date that holds a
+    large share of all posts is cut into many tasks by ``post_id`` instead
+    of landing in one.
     """
     spark = scored.sparkSession
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        (scored.repartition("date").write.mode("overwrite").partitionBy("date").parquet(table_path))
+        (scored.repartitionByRange("date", "post_id").write.mode("overwrite")
+         .partitionBy("date").parquet(table_path))
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
     quarantine.write.mode("overwrite").parquet(quarantine_path)

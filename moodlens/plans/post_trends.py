@@ -18,6 +18,20 @@ from moodlens.operators import trends as TR
 from moodlens.plans.post_scoring import labelled_posts
 from moodlens.sources.tables import read_table
 
+# The daily delivery-lag profile in plain SQL over ``posts``, for checks
+# against an independent engine.
+DAILY_DELIVERY_LAG_SQL = """
+WITH r AS (
+  SELECT CAST(timezone('UTC', created_at) AS DATE) AS date,
+         (epoch_us(ingested_at) - epoch_us(created_at)) / 1000000.0 AS lag_seconds,
+         ingested_at > min(ingested_at) OVER (PARTITION BY post_id) AS resent
+  FROM posts)
+SELECT date, count(*) AS n_rows, count(*) FILTER (WHERE lag_seconds > 3600) AS n_late,
+       count(*) FILTER (WHERE lag_seconds > 3600) / count(*) AS late_share,
+       max(lag_seconds) AS max_lag_seconds, count(*) FILTER (WHERE resent) AS n_resent
+FROM r GROUP BY date
+"""
+
 # Share of posts kept by the sampled report, and its seed.
 SAMPLE_FRACTION = 0.01
 SAMPLE_SEED = 17
