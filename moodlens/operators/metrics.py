@@ -142,6 +142,10 @@ def classification_report(counts: DataFrame) -> DataFrame:
     Per class: precision, recall, fpr, f1 (once each); per class pair:
     confusion; overall, with null label: accuracy and the four weighted means.
     """
+    from moodlens.session import materialize
+
+    # Ten branches read the counts; compute them once (at most K x K rows).
+    counts = materialize(counts)
     null = F.lit(None).cast("double")
     per = per_class_metrics(counts)
     per_rows = per.select("label", F.explode(F.array(
@@ -174,6 +178,21 @@ def grouped_summary(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
         F.sum(F.col("f1") * F.col("support") / F.col("N")).alias("weighted_f1"))
 
 
+def project_predictions(scored: DataFrame, text_col: str = "text",
+                        label_name_col: str = "airline_sentiment") -> DataFrame:
+    """``text, label name, label, prediction`` of a scored table, label and
+    prediction as doubles: the columns a reader of the predictions looks at."""
+    return scored.select(text_col, label_name_col, F.col("label").cast("double").alias("label"),
+                         F.col("prediction").cast("double").alias("prediction"))
+
+
+def prediction_label_pairs(predictions: DataFrame) -> DataFrame:
+    """``prediction, label`` doubles, prediction first: the pair form the
+    multiclass metrics read, one row per scored row."""
+    return predictions.select(F.col("prediction").cast("double").alias("prediction"),
+                              F.col("label").cast("double").alias("label"))
+
+
 def preview_predictions(predictions: DataFrame, order_col: str = "post_id", n: int = 100) -> DataFrame:
     """The ``n`` scored rows with the smallest ``order_col``: a repeatable preview.
 

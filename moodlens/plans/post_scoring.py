@@ -48,6 +48,12 @@ def require_text(spark: SparkSession, folder: str) -> DataFrame:
     return quarantine
 
 
+def extract_text(spark: SparkSession, folder: str) -> DataFrame:
+    """``post_id, ingested_at, text`` of every delivered post row: the body
+    the scoring reads, nothing else travels on."""
+    return read_table(spark, folder, "posts").select("post_id", "ingested_at", "text")
+
+
 def split_sentences(spark: SparkSession, folder: str) -> DataFrame:
     """``post_id, pos, sentence`` for every sentence of every valid post."""
     return P.split_sentences(valid_posts(spark, folder))

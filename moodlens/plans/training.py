@@ -129,6 +129,29 @@ def naive_bayes_by_time(spark: SparkSession, folder: str, cutoff: str = NB_CUTOF
     return _score_known(*fit_single(rows.where(before), C.naive_bayes()), rows.where(~before))
 
 
+def text_pipeline(spark: SparkSession, folder: str, max_iter: int = 10) -> DataFrame:
+    """Tokenizer, stop-word remover, hashed term counts, label index and
+    logistic regression as one ``Pipeline``, fitted on the training rows.
+
+    Returns ``post_id, words, filtered, n_terms, label, prediction`` for the
+    holdout rows; ``label`` is null for a label the training rows lack.
+    """
+    from pyspark.ml import Pipeline
+    from pyspark.ml.feature import StringIndexer
+
+    train, test = split_rows(labelled_rows(spark, folder))
+    indexer = StringIndexer(inputCol=LABEL_COL, outputCol="label", handleInvalid="keep")
+    pipeline = Pipeline(stages=[FT.tokenizer(), FT.stop_words_remover(), FT.hashing_tf(), indexer,
+                                C.logistic_regression(max_iter=max_iter)])
+    model = pipeline.fit(train)
+    n_known = len(model.stages[3].labels)
+    scored = model.transform(test)
+    return scored.select("post_id", "words", "filtered",
+                         F.size("filtered").alias("n_terms"),
+                         F.when(F.col("label") < n_known, F.col("label")).alias("label"),
+                         F.col("prediction").cast("double").alias("prediction"))
+
+
 def _lr_search(spark: SparkSession, folder: str) -> C.SearchResult:
     train, _ = split_rows(labelled_rows(spark, folder))
     return C.search(train, C.LOGISTIC_REGRESSION, parallelism=SEARCH_PARALLELISM)

@@ -57,3 +57,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_location(spark: SparkSession, name: str) -> str:
     """A new, unused path under the checkpoint root, for one run of a job."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Write ``df`` under the checkpoint root and return a frame that reads it back.
+
+    For small derived tables (class counts, a report) that several branches
+    of a plan read: they are computed once, and the lineage is cut, so a
+    lost executor re-reads the saved table instead of recomputing the scan
+    behind it.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -146,6 +146,28 @@ def _run_file_stream(spark: SparkSession, name: str, frame: DataFrame, schema: s
     return spark.read.schema(schema).parquet(f"{base}/out")
 
 
+def post_stream_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Every posts row, read as a stream of landed files and written out
+    unchanged: the source the scoring jobs read, end to end."""
+    from moodlens.sources.tables import POSTS_SCHEMA
+
+    return _run_file_stream(spark, "post-stream-source", read_stream(spark, folder, "posts"), POSTS_SCHEMA)
+
+
+def micro_batch_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
+    """Post scoring on one-second processing-time micro-batches, run until
+    every landed file is processed, then stopped; returns what it published."""
+    base = fresh_location(spark, "micro-batch-stream")
+    frame = scored_posts(read_stream(spark, folder, "posts", max_files_per_trigger=files_per_batch),
+                         read_table(spark, folder, "lexicon"), _terms(spark, folder))
+    query = SK.start_file_stream(frame, f"{base}/out", f"{base}/checkpoint", SK.ONE_SECOND)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    return spark.read.schema(SCORED_SCHEMA).parquet(f"{base}/out")
+
+
 def post_stream_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """Tracked posts of the folder, streamed, scored and published once each."""
     frame = scored_posts(read_stream(spark, folder, "posts"), read_table(spark, folder, "lexicon"),
