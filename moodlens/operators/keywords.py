@@ -9,6 +9,8 @@ from moodlens.functions import text as T
 
 # Most tracked terms a literal array may hold; a feed tracks a handful.
 MAX_TERMS = 10_000
+# Up to this many terms, a substring test screens texts before tokenizing.
+MAX_SCREEN_TERMS = 64
 
 
 def active_terms(track_terms: DataFrame, max_terms: int = MAX_TERMS) -> list[str]:
@@ -28,6 +30,20 @@ def matched_terms(text: Column | str, terms: list[str]) -> Column:
     return F.array_sort(F.array_intersect(T.tokens(text), F.array(*[F.lit(t) for t in terms])))
 
 
+def may_mention(text: Column | str, terms: list[str]) -> Column:
+    """True when the lower-cased text contains some term as a substring.
+
+    A token equal to a term is such a substring, so this never rejects a
+    match; it lets most texts skip tokenization, which costs a regular
+    expression pass over the whole text.
+    """
+    low = T.simple_lower(text)
+    test = F.lit(False)
+    for t in terms:
+        test = test | low.contains(F.lit(t))
+    return F.coalesce(test, F.lit(False))
+
+
 def keyword_filter(posts: DataFrame, terms: list[str], text_col: str = "text") -> DataFrame:
     """Rows whose text has a token equal to a term, with ``matched_terms``.
 
@@ -35,7 +51,10 @@ def keyword_filter(posts: DataFrame, terms: list[str], text_col: str = "text") -
     a stream. With no term at all, every row with a token passes, as a feed
     that tracks nothing would deliver everything.
     """
+    if not terms:
+        return (posts.withColumn("matched_terms", matched_terms(text_col, terms))
+                .where(F.size(T.tokens(text_col)) > 0))
+    if len(terms) <= MAX_SCREEN_TERMS:
+        posts = posts.where(may_mention(text_col, terms))
     out = posts.withColumn("matched_terms", matched_terms(text_col, terms))
-    if terms:
-        return out.where(F.size("matched_terms") > 0)
-    return out.where(F.size(T.tokens(text_col)) > 0)
+    return out.where(F.size("matched_terms") > 0)
