@@ -13,34 +13,21 @@ POST_COLUMNS = ("post_id", "user_id", "created_at", "ingested_at", "lang", "sour
                 "text", "hashtags", "reply_to_post_id")
 
 
-def by_post(posts: DataFrame) -> DataFrame:
-    """Hash-partition rows by ``post_id`` into ``spark.sql.shuffle.partitions`` parts.
-
-    The per-post aggregation that follows reuses this partitioning, so it
-    costs one shuffle. The part count is fixed rather than left to adaptive
-    coalescing: the bytes shuffled are small next to the text work that
-    follows (sentence splitting and scoring), and coalescing by bytes would
-    put that work into very few tasks.
-    """
-    spark = posts.sparkSession
-    try:
-        parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    except ValueError:
-        parts = spark.sparkContext.defaultParallelism
-    return posts.repartition(parts, "post_id")
-
-
 def earliest_delivery(posts: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per ``post_id``: the delivery with the least ``ingested_at``.
 
     Deliveries with equal ``post_id`` and ``ingested_at`` are identical, so the
     minimum of ``(ingested_at, ...)`` picks one row deterministically. Pass
     ``columns`` to carry only what later steps read through the shuffle.
+
+    The minimum is taken per task before the shuffle by ``post_id``, so a
+    post delivered a huge number of times reaches its reducer as one row per
+    map task, never as all of its copies.
     """
     keep = [c for c in (columns or posts.columns) if c not in ("post_id", "ingested_at")]
     first = F.min(F.struct("ingested_at", *keep)).alias("d")
     narrow = posts.select("post_id", "ingested_at", *keep)
-    return (by_post(narrow).groupBy("post_id").agg(first)
+    return (narrow.groupBy("post_id").agg(first)
             .select("post_id", "d.ingested_at", *[f"d.{c}" for c in keep]))
 
 
@@ -50,7 +37,7 @@ def deduplicate_posts(posts: DataFrame) -> DataFrame:
     user_id, created_at and text come from the earliest delivery; first and
     last arrival and the delivery count (exact copies included) are kept.
     """
-    agg = by_post(posts.select("post_id", "ingested_at", "user_id", "created_at", "text")).groupBy("post_id").agg(
+    agg = posts.select("post_id", "ingested_at", "user_id", "created_at", "text").groupBy("post_id").agg(
         F.min(F.struct("ingested_at", "user_id", "created_at", "text")).alias("d"),
         F.min("ingested_at").alias("first_ingested_at"),
         F.max("ingested_at").alias("last_ingested_at"),

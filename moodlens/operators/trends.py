@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodlens.functions.labels import CLASS_LABELS
+from moodlens.functions.labels import CLASS_LABELS, KNOWN_LABELS
 from moodlens.functions.time import utc_date, utc_hour
 
 NEGATIVE_CLASSES = (0, 1)
@@ -83,16 +83,29 @@ def term_sentiment(labelled: DataFrame) -> DataFrame:
 def reply_flow(labelled: DataFrame) -> DataFrame:
     """Replies per (parent label, reply label), parents and replies both labelled.
 
-    Replies are first counted per parent and reply label, so a post with a
-    huge number of replies becomes at most five rows before the join with
-    the parents; the join then matches one row per post on each side.
+    One pass and no join: each post emits a row for itself as a parent and,
+    if it replies, a row for its parent carrying its own label. Grouping by
+    the parent id gives the parent's label and its replies' counts per label
+    together; partial aggregation turns a post with a huge number of replies
+    into one row per task before the shuffle.
     """
-    replies = (labelled.where(F.col("reply_to_post_id").isNotNull())
-               .groupBy(F.col("reply_to_post_id").alias("parent_id"), F.col("sentiment").alias("reply_sentiment"))
-               .agg(F.count(F.lit(1)).alias("n")))
-    parents = labelled.select(F.col("post_id").alias("parent_id"), F.col("sentiment").alias("parent_sentiment"))
-    return (replies.join(parents, "parent_id", "inner").groupBy("parent_sentiment", "reply_sentiment")
-            .agg(F.sum("n").alias("n_replies")))
+    as_parent = F.struct(F.col("post_id").alias("parent_id"), F.col("sentiment").alias("parent_sentiment"),
+                         F.lit(None).cast("string").alias("reply_sentiment"))
+    as_reply = F.struct(F.col("reply_to_post_id").alias("parent_id"),
+                        F.lit(None).cast("string").alias("parent_sentiment"),
+                        F.col("sentiment").alias("reply_sentiment"))
+    rows = (labelled.select(F.explode(F.array(as_parent, as_reply)).alias("r")).select("r.*")
+            .where(F.col("parent_id").isNotNull()))
+    per_label = [F.count(F.when(F.col("reply_sentiment") == name, True)).alias(f"n{i}")
+                 for i, name in enumerate(KNOWN_LABELS)]
+    per_parent = (rows.groupBy("parent_id")
+                  .agg(F.max("parent_sentiment").alias("parent_sentiment"), *per_label)
+                  .where(F.col("parent_sentiment").isNotNull()))
+    pairs = per_parent.select("parent_sentiment", F.explode(F.array(*[
+        F.struct(F.lit(name).alias("reply_sentiment"), F.col(f"n{i}").alias("n"))
+        for i, name in enumerate(KNOWN_LABELS)])).alias("p")).select("parent_sentiment", "p.*")
+    return (pairs.groupBy("parent_sentiment", "reply_sentiment").agg(F.sum("n").alias("n_replies"))
+            .where(F.col("n_replies") > 0))
 
 
 def approx_users_by_hour(labelled: DataFrame, rsd: float = 0.01, ts_col: str = "created_at") -> DataFrame:

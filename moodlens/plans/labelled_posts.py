@@ -84,15 +84,18 @@ def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
 def term_frequency_by_class(spark: SparkSession, folder: str) -> DataFrame:
     """Per label and filtered word: occurrences ``n`` and containing rows ``n_docs``.
 
-    Words are counted per row first (the row number keeps copies apart),
-    then per label and word; both steps combine map-side.
+    Each row first turns its words into (word, occurrences in the row) pairs
+    with array functions, so one aggregation by (label, word), combined
+    map-side, yields both counts; no shuffle carries single occurrences.
     """
-    rows = labelled_rows(spark, folder).select(LABEL_COL, "text").withColumn(
-        "_row", F.monotonically_increasing_id())
+    rows = labelled_rows(spark, folder).select(LABEL_COL, "text")
     filtered = FT.remove_stop_words(FT.tokenize(rows))
-    words = filtered.select("_row", LABEL_COL, F.explode("filtered").alias("word")).where(F.col("word") != "")
-    per_row = words.groupBy("_row", LABEL_COL, "word").agg(F.count(F.lit(1)).alias("k"))
-    return per_row.groupBy(LABEL_COL, "word").agg(F.sum("k").alias("n"), F.count(F.lit(1)).alias("n_docs"))
+    words = F.filter("filtered", lambda w: w != F.lit(""))
+    per_row = F.transform(F.array_distinct(words), lambda w: F.struct(
+        w.alias("word"), F.size(F.filter(words, lambda x: x == w)).alias("k")))
+    pairs = filtered.select(LABEL_COL, F.explode(per_row).alias("p")).select(LABEL_COL, "p.word", "p.k")
+    return pairs.groupBy(LABEL_COL, "word").agg(F.sum("k").cast("long").alias("n"),
+                                                F.count(F.lit(1)).alias("n_docs"))
 
 
 def top_terms_by_label(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:

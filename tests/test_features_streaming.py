@@ -96,3 +96,21 @@ def test_upsert_keeps_one_row_per_post(spark, small):
     batch = SJ.earliest_scored(SJ.scored_posts(read_table(spark, small, "posts"),
                                                read_table(spark, small, "lexicon"), SJ._terms(spark, small)))
     assert dedup.exceptAll(batch).count() == 0 and batch.exceptAll(dedup).count() == 0
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
+def test_term_frequency_by_class_matches_python_count(spark, data_dir, folder_name):
+    from collections import Counter
+
+    folder = f"{data_dir}/{folder_name}"
+    rows = FT.remove_stop_words(FT.tokenize(LP.labelled_rows(spark, folder))).select(
+        LP.LABEL_COL, "filtered").collect()
+    n, docs = Counter(), Counter()
+    for r in rows:
+        words = [w for w in r.filtered if w != ""]
+        for w in words:
+            n[(r[LP.LABEL_COL], w)] += 1
+        for w in set(words):
+            docs[(r[LP.LABEL_COL], w)] += 1
+    got = {(r[LP.LABEL_COL], r.word): (r.n, r.n_docs) for r in LP.term_frequency_by_class(spark, folder).collect()}
+    assert got == {k: (n[k], docs[k]) for k in n}
