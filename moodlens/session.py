@@ -15,6 +15,11 @@ def build_session(master: str | None = None, app_name: str = "moodlens",
     UTC session time, adaptive execution with partition coalescing and
     skew-join splitting, stream state in RocksDB (per-post state outgrows
     executor memory at scale), and the UI off.
+
+    Coalescing may go down to 64 KiB partitions: text scoring after the
+    per-post shuffle costs CPU far beyond its bytes, so a small input should
+    still spread over every core. Large inputs are unaffected; their
+    partitions reach the advisory size first.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -23,6 +28,7 @@ def build_session(master: str | None = None, app_name: str = "moodlens",
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+               .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "64k")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.streaming.stateStore.providerClass",
                        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
