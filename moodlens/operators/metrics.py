@@ -1,8 +1,9 @@
 """Multiclass evaluation of a predictions table.
 
 Every metric derives from one distributed count of rows by
-``(label, prediction)``: the input is scanned and combined map-side once, and
-all later steps work on at most K x K rows for K classes. Classes are the
+``(label, prediction)``: the input is scanned and combined map-side once.
+The at most K x K count rows of a group (K classes) are then gathered into
+one array, and every metric is array arithmetic on that row. Classes are the
 distinct actual labels; a value that only occurs as a prediction is not a
 class, but its rows still count in N and in its label's support. Ratios with a
 zero denominator follow the usual conventions (precision and F1 are 0, the
@@ -13,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -30,37 +31,51 @@ def class_counts(predictions: DataFrame, label_col: str = "label",
             .groupBy(*groups, "label", "prediction").agg(F.count(F.lit(1)).alias("n")))
 
 
-def class_stats(counts: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
-    """Per class: ``label, support, predicted, tp, N`` from a count table.
+def class_table(counts: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
+    """One row per group: ``cells`` (the count rows as an array), ``classes``
+    (distinct actual labels, ascending) and ``N`` (all rows).
 
-    Each count row contributes to its label's support and to its
-    prediction's predicted count; grouping once gives all three.
+    Gathering is one small aggregation: a group holds at most K x K count
+    rows, whatever the size of the predictions table. Every metric below is
+    then array arithmetic on this row, with no further shuffle or join.
     """
-    contrib = counts.select(*groups, F.explode(F.array(
-        F.struct(F.col("label").alias("c"), F.col("n").alias("support"), F.lit(0).cast("long").alias("predicted"),
-                 F.when(F.col("label") == F.col("prediction"), F.col("n")).otherwise(F.lit(0)).cast("long").alias("tp")),
-        F.struct(F.col("prediction").alias("c"), F.lit(0).cast("long").alias("support"), F.col("n").alias("predicted"),
-                 F.lit(0).cast("long").alias("tp")),
-    )).alias("x")).select(*groups, "x.*")
-    per = contrib.groupBy(*groups, "c").agg(F.sum("support").alias("support"), F.sum("predicted").alias("predicted"),
-                                   F.sum("tp").alias("tp"))
-    per = per.where(F.col("support") > 0).withColumnRenamed("c", "label")
-    # N over the class table: at most K rows, so one partition is enough.
-    return per.withColumn("N", F.sum("support").over(Window.partitionBy(*groups)))
+    table = counts.groupBy(*groups).agg(
+        F.collect_list(F.struct("label", "prediction", "n")).alias("cells"))
+    return table.select(
+        *groups, "cells",
+        F.array_sort(F.array_distinct(F.transform("cells", lambda c: c["label"]))).alias("classes"),
+        F.aggregate("cells", F.lit(0).cast("long"), lambda acc, c: acc + c["n"]).alias("N"))
+
+
+def _sum_n(cells: F.Column, keep) -> F.Column:
+    return F.aggregate(F.filter(cells, keep), F.lit(0).cast("long"), lambda acc, c: acc + c["n"])
+
+
+def _class_struct(cells: F.Column, n_all: F.Column, c: F.Column) -> F.Column:
+    support = _sum_n(cells, lambda x: x["label"] == c)
+    predicted = _sum_n(cells, lambda x: x["prediction"] == c)
+    tp = _sum_n(cells, lambda x: (x["label"] == c) & (x["prediction"] == c))
+    precision = F.when(predicted == 0, F.lit(0.0)).otherwise(tp / predicted)
+    recall = tp / support
+    fpr = F.when(n_all == support, F.lit(None).cast("double")).otherwise((predicted - tp) / (n_all - support))
+    f1 = F.when(precision + recall == 0, F.lit(0.0)).otherwise(
+        F.lit(2.0) * precision * recall / (precision + recall))
+    return F.struct(c.alias("label"), support.alias("support"), tp.alias("tp"), n_all.alias("N"),
+                    precision.alias("precision"), recall.alias("recall"), fpr.alias("fpr"), f1.alias("f1"))
+
+
+def _with_metrics(table: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Add ``m``: the per-class metric structs of each group's classes."""
+    return table.withColumn("m", F.transform("classes", lambda c: _class_struct(F.col("cells"), F.col("N"), c)))
+
+
+METRIC_FIELDS = ("label", "support", "tp", "N", "precision", "recall", "fpr", "f1")
 
 
 def per_class_metrics(counts: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
-    """``label, support, N, precision, recall, fpr, f1`` per class (and group)."""
-    s = class_stats(counts, groups)
-    precision = F.when(F.col("predicted") == 0, F.lit(0.0)).otherwise(F.col("tp") / F.col("predicted"))
-    recall = F.col("tp") / F.col("support")
-    fpr = F.when(F.col("N") == F.col("support"), F.lit(None).cast("double")).otherwise(
-        (F.col("predicted") - F.col("tp")) / (F.col("N") - F.col("support")))
-    m = (s.withColumn("precision", precision).withColumn("recall", recall).withColumn("fpr", fpr))
-    pr = F.col("precision") + F.col("recall")
-    f1 = F.when(pr == 0, F.lit(0.0)).otherwise(F.lit(2.0) * F.col("precision") * F.col("recall") / pr)
-    return m.withColumn("f1", f1).select(*groups, "label", "support", "tp", "N",
-                                         "precision", "recall", "fpr", "f1")
+    """``label, support, tp, N, precision, recall, fpr, f1`` per class (and group)."""
+    m = _with_metrics(class_table(counts, groups), groups)
+    return m.select(*groups, F.explode("m").alias("x")).select(*groups, *[f"x.{f}" for f in METRIC_FIELDS])
 
 
 def class_labels(counts: DataFrame) -> DataFrame:
@@ -68,25 +83,31 @@ def class_labels(counts: DataFrame) -> DataFrame:
     return counts.select("label").distinct()
 
 
+def _confusion_cells(cells: F.Column, classes: F.Column) -> F.Column:
+    return F.flatten(F.transform(classes, lambda a: F.transform(classes, lambda b: F.struct(
+        a.alias("label"), b.alias("prediction"),
+        _sum_n(cells, lambda x: (x["label"] == a) & (x["prediction"] == b)).alias("n")))))
+
+
 def confusion_matrix(counts: DataFrame) -> DataFrame:
     """``label, prediction, n`` for every pair of classes, zero cells included.
 
-    The class list is gathered into one small array and exploded twice, so
-    the K x K grid is built without a join of classes against themselves.
-    Predictions outside the classes fall in no cell.
+    Both axes are the actual labels; a prediction outside them falls in no
+    cell.
     """
-    grid = (class_labels(counts).agg(F.sort_array(F.collect_list("label")).alias("c"))
-            .select(F.explode("c").alias("label"), "c")
-            .select("label", F.explode("c").alias("prediction")))
-    return (grid.join(counts, ["label", "prediction"], "left")
-            .select("label", "prediction", F.coalesce("n", F.lit(0)).cast("long").alias("n")))
+    t = class_table(counts)
+    return t.select(F.explode(_confusion_cells(F.col("cells"), F.col("classes"))).alias("x")).select("x.*")
+
+
+def _accuracy_of(cells: F.Column, n_all: F.Column) -> F.Column:
+    return _sum_n(cells, lambda x: x["label"] == x["prediction"]) / n_all
 
 
 def accuracy(counts: DataFrame) -> DataFrame:
     """One row: ``accuracy`` (share of rows with label = prediction) and ``test_error``."""
-    acc = (counts.agg((F.sum(F.when(F.col("label") == F.col("prediction"), F.col("n")).otherwise(0))
-                       / F.sum("n")).alias("accuracy")))
-    return acc.select("accuracy", (F.lit(1.0) - F.col("accuracy")).alias("test_error"))
+    t = class_table(counts)
+    acc = _accuracy_of(F.col("cells"), F.col("N"))
+    return t.select(acc.alias("accuracy"), (F.lit(1.0) - acc).alias("test_error"))
 
 
 def _by_label(counts: DataFrame, metric: str) -> DataFrame:
@@ -109,12 +130,16 @@ def f1_by_label(counts: DataFrame) -> DataFrame:
     return _by_label(counts, "f1")
 
 
+def _weighted_of(m: F.Column, metric: str) -> F.Column:
+    """Support-weighted mean of ``metric`` over the class structs; null if any class lacks it."""
+    total = F.aggregate(m, F.lit(0.0), lambda acc, x: acc + x[metric] * x["support"] / x["N"])
+    missing = F.exists(m, lambda x: x[metric].isNull())
+    return F.when(missing, F.lit(None).cast("double")).otherwise(total)
+
+
 def _weighted(counts: DataFrame, metric: str, name: str) -> DataFrame:
-    m = per_class_metrics(counts)
-    total = F.sum(F.col(metric) * F.col("support") / F.col("N"))
-    # A missing per-class value makes the weighted mean undefined.
-    value = F.when(F.count(metric) < F.count(F.lit(1)), F.lit(None).cast("double")).otherwise(total)
-    return m.agg(value.alias(name))
+    m = _with_metrics(class_table(counts), ())
+    return m.select(_weighted_of(F.col("m"), metric).alias(name))
 
 
 def weighted_precision(counts: DataFrame) -> DataFrame:
@@ -141,41 +166,35 @@ def classification_report(counts: DataFrame) -> DataFrame:
 
     Per class: precision, recall, fpr, f1 (once each); per class pair:
     confusion; overall, with null label: accuracy and the four weighted means.
+    The whole report is one projection of the gathered class table, so the
+    predictions are scanned once and shuffled once.
     """
-    from moodlens.session import materialize
-
-    # Ten branches read the counts; compute them once (at most K x K rows).
-    counts = materialize(counts)
     null = F.lit(None).cast("double")
-    per = per_class_metrics(counts)
-    per_rows = per.select("label", F.explode(F.array(
-        *[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value"))
-          for m in ("precision", "recall", "fpr", "f1")])).alias("x")).select(
-        F.col("x.metric").alias("metric"), "label", null.alias("predicted"), F.col("x.value").alias("value"))
-    cm = confusion_matrix(counts).select(F.lit("confusion").alias("metric"), "label",
-                                         F.col("prediction").alias("predicted"),
-                                         F.col("n").cast("double").alias("value"))
-    acc = accuracy(counts).select(F.lit("accuracy").alias("metric"), null.alias("label"),
-                                  null.alias("predicted"), F.col("accuracy").alias("value"))
-    overall = []
-    for metric, name in (("precision", "weighted_precision"), ("recall", "weighted_recall"),
-                         ("f1", "weighted_f1"), ("fpr", "weighted_fpr")):
-        overall.append(_weighted(counts, metric, "value").select(
-            F.lit(name).alias("metric"), null.alias("label"), null.alias("predicted"), "value"))
-    out = per_rows.unionByName(cm).unionByName(acc)
-    for o in overall:
-        out = out.unionByName(o)
-    return out
+    m = _with_metrics(class_table(counts), ())
+
+    def entry(metric, label, predicted, value):
+        return F.struct(F.lit(metric).alias("metric"), label.cast("double").alias("label"),
+                        predicted.cast("double").alias("predicted"), value.cast("double").alias("value"))
+
+    per_class = F.flatten(F.transform("m", lambda x: F.array(
+        *[entry(name, x["label"], null, x[name]) for name in ("precision", "recall", "fpr", "f1")])))
+    confusion = F.transform(_confusion_cells(F.col("cells"), F.col("classes")),
+                            lambda c: entry("confusion", c["label"], c["prediction"], c["n"]))
+    overall = F.array(entry("accuracy", null, null, _accuracy_of(F.col("cells"), F.col("N"))),
+                      *[entry(f"weighted_{name}", null, null, _weighted_of(F.col("m"), name))
+                        for name in ("precision", "recall", "f1", "fpr")])
+    rows = m.select(F.explode(F.concat(per_class, confusion, overall)).alias("r"))
+    return rows.select("r.metric", "r.label", "r.predicted", "r.value")
 
 
 def grouped_summary(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Per group: ``n_rows``, ``accuracy`` and ``weighted_f1`` on that group's rows,
     the classes being the group's own actual labels."""
-    m = per_class_metrics(counts, groups)
-    return m.groupBy(*groups).agg(
-        F.first("N").alias("n_rows"),
-        (F.sum("tp") / F.first("N")).alias("accuracy"),
-        F.sum(F.col("f1") * F.col("support") / F.col("N")).alias("weighted_f1"))
+    m = _with_metrics(class_table(counts, groups), groups)
+    return m.select(*groups, F.col("N").alias("n_rows"),
+                    _accuracy_of(F.col("cells"), F.col("N")).alias("accuracy"),
+                    F.aggregate("m", F.lit(0.0), lambda acc, x: acc + x["f1"] * x["support"] / x["N"])
+                    .alias("weighted_f1"))
 
 
 def project_predictions(scored: DataFrame, text_col: str = "text",

@@ -112,3 +112,17 @@ def test_grouped_summary_evaluates_each_group_alone(predictions):
 def test_preview_is_first_rows_in_order(predictions):
     got = [r.post_id for r in M.preview_predictions(predictions, n=5).collect()]
     assert got == [0, 1, 2, 3, 4]
+
+
+def test_text_report_lines(spark, scratch):
+    from moodlens.sources.sinks import write_text_report
+
+    # One class only: its false positive rate is undefined.
+    preds = spark.createDataFrame([(0.0, 0.0), (0.0, 0.0), (0.0, 1.0)], "label double, prediction double")
+    write_text_report(M.classification_report(M.class_counts(preds)), f"{scratch}/report", "Test model")
+    lines = [r.value for r in spark.read.text(f"{scratch}/report").collect()]
+    assert lines[0] == "Model: Test model"
+    assert "0.0: 2.0" in lines
+    assert "False positive rate(0.0) = undefined" in lines
+    assert "Weighted false positive rate: undefined" in lines
+    assert lines.index("Precision by label") < lines.index("Precision(0.0) = 1.0") < lines.index("Recall by label")
