@@ -21,15 +21,45 @@ from moodlens.operators.posts import earliest_delivery, require_text, split_sent
 
 
 class LexiconScorer:
-    """Scores token arrays with a lexicon held as a map literal."""
+    """Scores texts with a lexicon.
+
+    Up to ``MAX_MAP_ENTRIES`` entries the lexicon is a map literal folded
+    over each text's tokens: one projection, no shuffle, fit for streams.
+    A larger lexicon stays a table: the distinct texts are tokenized and
+    joined with it (Spark broadcasts the lexicon when its size allows and
+    shuffles otherwise), and the scores are joined back by text. That path
+    is for tables; a stream needs the map form.
+    """
 
     def __init__(self, lexicon: DataFrame, token_col: str = "token", weight_col: str = "weight"):
-        self.weights: Column = lexicon_map(lexicon, token_col, weight_col)
+        self.lexicon = lexicon.select(F.col(token_col).alias("token"),
+                                      F.col(weight_col).cast("int").alias("weight"))
+        try:
+            self.weights: Column | None = lexicon_map(lexicon, token_col, weight_col)
+        except LexiconTooLarge:
+            self.weights = None
 
     def score(self, text: Column | str) -> Column:
-        """Integer lexicon score of a sentence (or of a whole text taken as one)."""
+        """Integer lexicon score of a sentence (or of a whole text taken as one); map form only."""
+        if self.weights is None:
+            raise LexiconTooLarge("the lexicon is too large for a map literal; use score_frame")
         return lexicon_score(T.tokens(text), self.weights)
 
+    def score_frame(self, df: DataFrame, text_col: str, out_col: str) -> DataFrame:
+        """``df`` with ``out_col``, the score of ``text_col`` (null for a null text)."""
+        if self.weights is not None:
+            return df.withColumn(out_col, self.score(text_col))
+        if df.isStreaming:
+            raise LexiconTooLarge("a stream needs a lexicon small enough for a map literal")
+        # Each distinct text is scored once: partial aggregation collapses a
+        # text repeated across many rows before any token is exploded.
+        texts = df.select(F.col(text_col).alias("_t")).where(F.col("_t").isNotNull()).distinct()
+        toks = texts.select("_t", F.explode(T.tokens("_t")).alias("token"))
+        sums = (toks.join(self.lexicon, "token", "inner").groupBy("_t")
+                .agg(F.sum("weight").cast("int").alias("_s")))
+        joined = df.join(sums, df[text_col].eqNullSafe(sums["_t"]), "left")
+        score = F.when(F.col(text_col).isNull(), F.lit(None).cast("int")).otherwise(F.coalesce("_s", F.lit(0)))
+        return joined.withColumn(out_col, score).drop("_t", "_s")
 
 
 def _join_scores(sentences: DataFrame, lexicon: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -69,7 +99,7 @@ def with_longest_sentence(df: DataFrame, scorer: LexiconScorer | None, text_col:
     if scorer is not None:
         # The score is its own column so that the class buckets read it once
         # instead of repeating the fold in every branch.
-        out = (out.withColumn("_score", scorer.score("sentence"))
+        out = (scorer.score_frame(out, "sentence", "_score")
                .withColumn("sentiment_class", score_class("_score"))
                .withColumn("sentiment", sentiment_label("sentiment_class"))
                .drop("_score"))

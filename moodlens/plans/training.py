@@ -17,8 +17,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodlens.functions.labels import score_class
-from moodlens.functions.lexicon import lexicon_score
-from moodlens.functions.text import tokens
 from moodlens.operators import classify as C
 from moodlens.operators import features as FT
 from moodlens.operators import metrics as M
@@ -238,9 +236,8 @@ def lexicon_scorer_evaluation(spark: SparkSession, folder: str) -> DataFrame:
     """``actual, predicted, n``: the lexicon class of each rated text against
     its rating, every pair of rated classes present."""
     scorer = LexiconScorer(read_table(spark, folder, "lexicon"))
-    rated = rated_rows(spark, folder).select(
-        F.col("sentiment_class").alias("label"),
-        score_class(lexicon_score(tokens("text"), scorer.weights)).alias("prediction"))
+    scored = scorer.score_frame(rated_rows(spark, folder), "text", "_score")
+    rated = scored.select(F.col("sentiment_class").alias("label"), score_class("_score").alias("prediction"))
     cm = M.confusion_matrix(M.class_counts(rated))
     return cm.select(F.col("label").cast("int").alias("actual"), F.col("prediction").cast("int").alias("predicted"),
                      "n")

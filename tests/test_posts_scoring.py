@@ -139,3 +139,24 @@ def test_active_terms_lowercases_and_drops_inactive(spark):
     assert K.active_terms(terms) == ["skyrail"]
     with pytest.raises(ValueError):
         K.active_terms(terms, max_terms=0)
+
+
+def test_longest_sentence_with_a_large_lexicon_matches_the_map_form(spark, posts, lexicon):
+    big = lexicon.unionByName(spark.range(5000).select(
+        F.concat(F.lit("zz"), F.col("id").cast("string")).alias("token"), F.lit(1).alias("weight")))
+    valid, _ = P.require_text(P.earliest_delivery(posts, ["text"]))
+    scorer = S.LexiconScorer(big)
+    assert scorer.weights is None
+    got = {r.post_id: (r.sentence, r.sentiment_class) for r in S.with_longest_sentence(valid, scorer).collect()}
+    want = {r.post_id: (r.sentence, r.sentiment_class)
+            for r in S.with_longest_sentence(valid, S.LexiconScorer(lexicon)).collect()}
+    assert got == want
+
+
+def test_large_lexicon_scores_every_copy(spark, lexicon):
+    big = lexicon.unionByName(spark.range(5000).select(
+        F.concat(F.lit("zz"), F.col("id").cast("string")).alias("token"), F.lit(1).alias("weight")))
+    rows = spark.createDataFrame([(1, "great great zz7"), (2, "great great zz7"), (3, None), (4, "nothing")],
+                                 "k int, t string")
+    got = {r.k: r.s for r in S.LexiconScorer(big).score_frame(rows, "t", "s").collect()}
+    assert got == {1: 7, 2: 7, 3: None, 4: 0}
