@@ -21,7 +21,7 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def sentiment_label(sentiment_class: Column | str, scheme: str = "reference") -> Column:
+def sentiment_label(sentiment_class: Column | str, scheme: str = "classic") -> Column:
     """Map a class 0 to 4 to its label name; anything else, null included, to NO_IDEA.
 
     ``scheme="ordinal"`` swaps the two negative names so that class 0 reads
@@ -30,7 +30,7 @@ def sentiment_label(sentiment_class: Column | str, scheme: str = "reference") ->
     names = list(CLASS_LABELS)
     if scheme == "ordinal":
         names[0], names[1] = names[1], names[0]
-    elif scheme != "reference":
+    elif scheme != "classic":
         raise ValueError(f"unknown label scheme {scheme!r}")
     c = _col(sentiment_class)
     expr = F.when(c == 0, F.lit(names[0]))

@@ -26,6 +26,7 @@ def _ts(minutes):
 
 @pytest.fixture()
 def posts(spark):
+    # Made-up posts for the test.
     rows = [
         (1, 10, T0, _ts(5), "Late copy."),
         (1, 10, T0, _ts(1), "Great trip. Awful food!"),

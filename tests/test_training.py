@@ -20,6 +20,7 @@ VOCAB = {
 
 
 def _rows(n=360, seed=5):
+    # Made-up labelled posts for the test, drawn from a small vocabulary per label.
     rng = random.Random(seed)
     rows = []
     labels = ["negative"] * 3 + ["neutral"] * 2 + ["positive"]
