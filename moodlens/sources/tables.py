@@ -8,6 +8,7 @@ that receives new Parquet files of one table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 POSTS_SCHEMA = ("post_id bigint, user_id bigint, created_at timestamp, ingested_at timestamp, "
                 "lang string, source string, text string, hashtags array<string>, reply_to_post_id bigint")
@@ -52,3 +53,26 @@ def read_landing(spark: SparkSession, path: str, schema: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)
+
+
+def read_topic(spark: SparkSession, servers: str, topic: str, starting_offsets: str = "earliest") -> DataFrame:
+    """Stream the records of a Kafka topic in the shape of ``MESSAGES_SCHEMA``.
+
+    Needs the Kafka connector on the classpath; the servers are passed
+    through and not printed.
+    """
+    raw = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
+           .option("subscribe", topic).option("startingOffsets", starting_offsets).load())
+    return raw.select("key", "value", "topic", "partition", "offset", "timestamp",
+                      raw["timestampType"].alias("timestamp_type"))
+
+
+def posts_from_records(records: DataFrame, schema: str = POSTS_SCHEMA) -> DataFrame:
+    """Post rows from records whose value is a JSON object of the post's fields.
+
+    Works on a stream or a table. A value that is not valid JSON gives a row
+    of nulls; its record position is kept in ``topic, partition, offset``.
+    """
+    parsed = F.from_json(F.col("value").cast("string"), schema)
+    return records.select(parsed.alias("p"), "topic", "partition", "offset").select("p.*", "topic", "partition",
+                                                                                    "offset")

@@ -140,3 +140,18 @@ def test_message_jobs(spark, scratch):
     assert audit == {b"\xff\xfeBAD": 1, None: 1}
     dist = {r.sentiment: (r.n, r.share) for r in MS.sentiment_distribution(spark, folder).collect()}
     assert dist["NEUTRAL"] == (2, pytest.approx(0.4)) and dist[None][0] == 1
+
+
+def test_posts_from_json_records(spark):
+    import json
+
+    from moodlens.sources.tables import posts_from_records
+
+    # Made-up records for the test, one of them not JSON.
+    post = {"post_id": 7, "user_id": 3, "created_at": "2026-03-01T10:00:00Z", "ingested_at": "2026-03-01T10:00:05Z",
+            "lang": "en", "source": "web", "text": "Great flight.", "hashtags": ["fly"], "reply_to_post_id": None}
+    rows = [(None, json.dumps(post).encode(), "posts", 0, 0, T0, 0), (None, b"{not json", "posts", 0, 1, T0, 0)]
+    got = posts_from_records(spark.createDataFrame(rows, MESSAGES)).orderBy("offset").collect()
+    assert got[0].post_id == 7 and got[0].text == "Great flight." and got[0].hashtags == ["fly"]
+    assert got[0].created_at == dt.datetime(2026, 3, 1, 10, 0)
+    assert got[1].post_id is None and got[1].offset == 1
