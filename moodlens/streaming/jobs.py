@@ -86,6 +86,28 @@ def term_hour_counts(posts: DataFrame, terms: list[str], window: str = WINDOW) -
     return counts.select("term", F.col("w.start").alias("window_start"), "n_posts")
 
 
+def closed_term_window_counts(posts: DataFrame, terms: list[str], window: str = WINDOW,
+                              lateness: str = LATENESS) -> DataFrame:
+    """Per term and window of ``created_at``: distinct tracked posts, with
+    state bounded by a watermark on ``created_at``.
+
+    A post keeps its ``created_at`` over re-deliveries, so it is part of the
+    deduplication key; once the watermark passes a pair's ``created_at`` its
+    state entry is dropped, and in append mode each window is emitted once,
+    after the watermark passes its end. Rows later than ``lateness`` behind
+    the newest ``created_at`` seen are not counted. On a table this is the
+    same count as :func:`term_hour_counts`.
+    """
+    pairs = (tracked_valid_posts(posts, terms)
+             .withWatermark("created_at", lateness)
+             .select("post_id", "created_at", F.explode("matched_terms").alias("term"))
+             .dropDuplicates(["post_id", "term", "created_at"]))
+    counts = pairs.groupBy("term", F.window("created_at", window).alias("w")).agg(
+        F.count(F.lit(1)).alias("n_posts"))
+    return counts.select("term", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                         "n_posts")
+
+
 def window_counts(events: DataFrame, window: str = WINDOW) -> DataFrame:
     """Indexed events per tumbling window of ``ts`` and exact message value."""
     counts = events.groupBy(F.window("ts", window).alias("w"), F.col("message").alias("sentiment")).agg(
@@ -233,6 +255,15 @@ def term_stream_counts(spark: SparkSession, folder: str, window: str = WINDOW) -
     return spark.read.parquet(f"{base}/table")
 
 
+def term_window_counts(spark: SparkSession, folder: str, window: str = WINDOW,
+                       lateness: str = LATENESS) -> DataFrame:
+    """Hourly distinct posts per tracked term, streamed in append mode with
+    bounded state: only windows the watermark has closed are published."""
+    frame = closed_term_window_counts(read_stream(spark, folder, "posts"), _terms(spark, folder), window, lateness)
+    return _run_file_stream(spark, "term-window-counts", frame,
+                            "term string, window_start timestamp, window_end timestamp, n_posts bigint")
+
+
 def model_stream_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """Tracked posts scored on the stream by the saved three-class text model."""
     model = C.load_model(TR.fitted_text_model(spark, folder))

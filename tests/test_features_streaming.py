@@ -114,3 +114,42 @@ def test_term_frequency_by_class_matches_python_count(spark, data_dir, folder_na
             docs[(r[LP.LABEL_COL], w)] += 1
     got = {(r[LP.LABEL_COL], r.word): (r.n, r.n_docs) for r in LP.term_frequency_by_class(spark, folder).collect()}
     assert got == {k: (n[k], docs[k]) for k in n}
+
+
+def test_closed_term_windows_equal_batch_counts_of_closed_windows(spark, small):
+    streamed = SJ.term_window_counts(spark, small)
+    posts = read_table(spark, small, "posts")
+    terms = SJ._terms(spark, small)
+    batch = SJ.term_hour_counts(posts, terms)
+    newest = SJ.tracked_valid_posts(posts, terms).agg(F.max("created_at")).first()[0]
+    watermark = newest - dt.timedelta(hours=2)
+    closed = batch.where(F.col("window_start") + F.expr("INTERVAL 1 HOUR") <= F.lit(watermark))
+    got = streamed.select("term", "window_start", "n_posts")
+    assert streamed.where(F.col("window_end") != F.col("window_start") + F.expr("INTERVAL 1 HOUR")).count() == 0
+    assert got.count() == closed.count() > 0
+    assert got.exceptAll(closed).count() == 0
+
+
+def test_closed_term_windows_count_each_post_once_over_two_landings(spark, small, scratch):
+    posts = read_table(spark, small, "posts")
+    terms = SJ._terms(spark, small)
+    cut = dt.datetime(2026, 3, 9)
+    landing, out, ckpt = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
+    # A day of lateness: rows landed after the cut stay inside it unless more than a day late.
+    lateness = "1 day"
+    for half in (posts.where(F.col("ingested_at") < F.lit(cut)), posts.where(F.col("ingested_at") >= F.lit(cut))):
+        half.write.mode("append").parquet(landing)
+        frame = SJ.closed_term_window_counts(read_landing(spark, landing, POSTS_SCHEMA), terms, lateness=lateness)
+        SK.run_until_done(SK.start_file_stream(frame, out, ckpt, SK.AVAILABLE_NOW))
+    got = spark.read.parquet(out)
+    assert got.count() == got.select("term", "window_start").distinct().count()
+    # The first landing sets the watermark; second-landing rows behind it are dropped, the rest counted once.
+    tracked = SJ.tracked_valid_posts(posts, terms)
+    first_newest = tracked.where(F.col("ingested_at") < F.lit(cut)).agg(F.max("created_at")).first()[0]
+    kept = tracked.where((F.col("ingested_at") < F.lit(cut))
+                         | (F.col("created_at") >= F.lit(first_newest - dt.timedelta(days=1))))
+    newest = tracked.agg(F.max("created_at")).first()[0]
+    want = SJ.term_hour_counts(kept, terms).where(
+        F.col("window_start") + F.expr("INTERVAL 1 HOUR") <= F.lit(newest - dt.timedelta(days=1)))
+    assert got.select("term", "window_start", "n_posts").exceptAll(want).count() == 0
+    assert want.exceptAll(got.select("term", "window_start", "n_posts")).count() == 0
