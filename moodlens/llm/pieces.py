@@ -9,10 +9,9 @@ library encodes every new part as well.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
-from itertools import chain
 from operator import add
 
 import numpy as np
@@ -29,6 +28,20 @@ GUARD = "\ue000"
 REMEMBERED = 400_000
 #: Texts encoded together.
 BLOCK = 256
+RESULT = pa.struct({"ids": pa.list_(pa.int32()), "decoded": pa.string(), "merged": pa.bool_()})
+
+
+class Parts(dict):
+    """Ids of the parts seen so far, as bytes of 32-bit numbers. A part that is missing is merged and noted in ``new``."""
+
+    def __init__(self, merge: Callable[[str], bytes]):
+        super().__init__()
+        self.merge, self.new = merge, []
+
+    def __missing__(self, part: str) -> bytes:
+        self.new.append(part)
+        self[part] = ids = self.merge(part)
+        return ids
 
 
 class PieceEncoder:
@@ -48,7 +61,7 @@ class PieceEncoder:
         self.ranks = {p: places[x] for p, x in scores.items()}
         self.cut = self._cut()
         self.guard = len(library.encode(GUARD))
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known = Parts(self.merge)
         #: Parts for which the library's ids were taken, because the merges gave others.
         self.corrected: set[str] = set()
 
@@ -64,7 +77,7 @@ class PieceEncoder:
         cut = re.compile(rf"{SPACE}*(?:(?!{SPACE})[\W\d_{more}])*[^\W\d_{more}]*")
         return cut if all(map(cut.fullmatch, self.ids)) else re.compile(".*", re.DOTALL)
 
-    def merge(self, part: str) -> tuple[int, ...]:
+    def merge(self, part: str) -> bytes:
         """Ids of one part. The agenda holds pairs of neighbours, best score first, then leftmost."""
         symbols, ranks, size = list(part), self.ranks, len(part)
         after, before = list(range(1, size + 1)), list(range(-1, size - 1))
@@ -92,26 +105,23 @@ class PieceEncoder:
                 found.append(self.ids[s])
             else:
                 found += [self.bytes[b] for b in s.encode()]
-        return tuple(found)
-
-    def learn(self, parts: set[str]) -> None:
-        """Merge new parts, and let the library encode them too; where they differ, the library is right."""
-        new = list(parts)
-        for part, ids in zip(new, self.library.encode([GUARD + p for p in new], num_threads=1)):
-            expected, merged = tuple(ids[self.guard:]), self.merge(part)
-            if merged != expected:
-                self.corrected.add(part)
-            self.known[part] = expected
+        return np.array(found, np.int32).tobytes()
 
-    def encode(self, texts: list[str]) -> tuple[list[list[int]], list[bool]]:
+    def encode(self, texts: list[str]) -> tuple[list[np.ndarray], list[bool]]:
         """Ids of each text, and whether the merges alone gave them."""
-        cut = [self.cut.findall(SPACE * bool(x) + x.replace(" ", SPACE)) for x in texts]
         if len(self.known) > REMEMBERED:
-            self.known.clear()
-        self.learn(set(chain.from_iterable(cut)).difference(self.known))
-        known = self.known.__getitem__
-        return ([list(chain.from_iterable(map(known, parts))) for parts in cut],
-                [not self.corrected or self.corrected.isdisjoint(parts) for parts in cut])
+            self.known = Parts(self.merge)
+        cut = [self.cut.findall(SPACE * bool(x) + x.replace(" ", SPACE)) for x in texts]
+        ids = [b"".join(map(self.known.__getitem__, parts)) for parts in cut]
+        new, self.known.new = self.known.new, []
+        for part, found in zip(new, self.library.encode([GUARD + p for p in new], num_threads=1)):
+            expected = np.array(found[self.guard:], np.int32).tobytes()
+            if self.known[part] != expected:
+                self.corrected.add(part)
+                self.known[part] = expected
+        merged = [not self.corrected or self.corrected.isdisjoint(parts) for parts in cut]
+        ids = [x if m else b"".join(map(self.known.__getitem__, parts)) for x, m, parts in zip(ids, merged, cut)]
+        return [np.frombuffer(x, np.int32) for x in ids], merged
 
 
 @lru_cache(maxsize=1)
@@ -139,10 +149,10 @@ def encoded(docs: DataFrame, vocabulary: str, text: str | Column = "text") -> Co
             for at in range(0, len(batch), BLOCK):
                 ids, merged = own.encode([x or "" for x in batch.slice(at, BLOCK).to_pylist()])
                 ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-                flat = pa.array(np.fromiter(chain.from_iterable(ids), np.int32, ends[-1]))
+                decoded = own.library.decode([x.tolist() for x in ids])
                 done.append(pa.StructArray.from_arrays(
-                    [pa.ListArray.from_arrays(ends, flat), pa.array(own.library.decode(ids), pa.string()), pa.array(merged)],
+                    [pa.ListArray.from_arrays(ends, np.concatenate(ids)), pa.array(decoded, pa.string()), pa.array(merged)],
                     ["ids", "decoded", "merged"]))
-            yield pa.concat_arrays(done) if done else batch.cast(pa.null()).cast(pa.struct([]))
+            yield pa.concat_arrays(done) if done else pa.array([], RESULT)
 
     return pieces(text)
