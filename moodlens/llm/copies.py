@@ -22,18 +22,22 @@ from moodlens.session import fresh_location
 #: Files of digests that one micro-batch reads at most.
 FILES_PER_BATCH = 1000
 
-_STATE = ("spark.sql.streaming.stateStore.providerClass",
-          "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+#: State on disk, without space set aside in each of many small stores.
+_STATE = {"spark.sql.streaming.stateStore.providerClass":
+          "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+          "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false"}
 
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    before = spark.conf.get(_STATE[0], None)
-    spark.conf.set(*_STATE)
+    before = {key: spark.conf.get(key, None) for key in _STATE}
+    for key, value in _STATE.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(_STATE[0], before) if before else spark.conf.unset(_STATE[0])
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 def normalised(text: str | Column) -> Column:
