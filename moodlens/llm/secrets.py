@@ -53,29 +53,30 @@ def _found(text: Column, pattern: str, group: int, least: int) -> Column:
 
 def _dense(candidate: Column, threshold: float) -> Column:
     """Start and end, inside a candidate, of each stretch of windows whose entropy reaches ``threshold``."""
-    chars = F.split(candidate, "")
 
     def weight(n: Column) -> Column:
         return F.when(n > 1, n * F.log2(n)).otherwise(0.0)
 
-    def step(state: Column, i: Column) -> Column:
+    def step(chars: Column, state: Column, i: Column) -> Column:
         counts = state["counts"]
         new, old = F.ascii(F.get(chars, i)), F.when(i >= WINDOW, F.ascii(F.get(chars, i - WINDOW))).otherwise(0)
-        left = F.transform(counts, lambda n, k: n - F.when((k == old) & (old > 0), 1).otherwise(0))
+        before = F.get(counts, new) - F.when(new == old, 1).otherwise(0)
         total = (state["total"] - F.when(old > 0, weight(F.get(counts, old)) - weight(F.get(counts, old) - 1)).otherwise(0.0)
-                 + weight(F.get(left, new) + 1) - weight(F.get(left, new)))
+                 + weight(before + 1) - weight(before))
         full = (i >= WINDOW - 1) & (math.log2(WINDOW) - total / WINDOW >= threshold)
         spans, start = state["spans"], i - (WINDOW - 1)
         last = F.get(spans, F.size(spans) - 1)
         joined = F.when(last["end"] >= start, F.concat(F.slice(spans, 1, F.size(spans) - 1),
                                                        F.array(F.struct(last["start"].alias("start"), (i + 1).alias("end")))))
         grown = F.coalesce(joined, F.concat(spans, F.array(F.struct(start.alias("start"), (i + 1).alias("end")))))
-        return F.struct(F.transform(left, lambda n, k: n + F.when(k == new, 1).otherwise(0)).alias("counts"),
+        return F.struct(F.transform(counts, lambda n, k: n + (k == new).cast("int") - ((k == old) & (old > 0)).cast("int")).alias("counts"),
                         total.alias("total"), F.when(full, grown).otherwise(spans).alias("spans"))
 
     start = F.struct(F.array_repeat(F.lit(0), 128).alias("counts"), F.lit(0.0).alias("total"),
                      F.array().cast("array<struct<start:int,end:int>>").alias("spans"))
-    return F.aggregate(F.sequence(F.lit(0), F.length(candidate) - 1), start, step)["spans"]
+    # The characters are bound to a variable, or each step would split the candidate again.
+    return F.get(F.transform(F.array(F.split(candidate, "")), lambda chars: F.aggregate(
+        F.sequence(F.lit(0), F.size(chars) - 1), start, lambda state, i: step(chars, state, i))["spans"]), 0)
 
 
 def _named(spans: Column, order: int, kind: str) -> Column:

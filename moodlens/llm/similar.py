@@ -28,6 +28,8 @@ WORDS, SIMILAR, RECALL = 5, 0.8, 0.999
 TOKENS = 64
 #: Sets in a bucket that are compared with each other; larger buckets are split, at most this often.
 BUCKET, LEVELS = 256, 8
+#: A bucket that keeps more than this part of the bucket it was split from holds near copies; splitting it again is of no use.
+CROWDED = 0.8
 #: Sets in one block of the verification.
 BLOCK = 512
 #: Sketches of similar sets agree at least this much in all but one of 1000 cases.
@@ -90,7 +92,10 @@ def _tokens(sketches: pd.Series) -> np.ndarray:
 
 
 def _split(count: int):
-    """A function that puts sets on their next paths: those of ``count`` runs at first, then those that follow ``path``."""
+    """A function that puts sets on their next paths: those of ``count`` runs at first, then those that follow ``path``.
+
+    ``origin`` is the size of the bucket that a set comes from, 0 at first.
+    """
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if not len(batch):
@@ -99,7 +104,8 @@ def _split(count: int):
             starts = [np.full(len(batch), r, np.uint64) for r in range(1000, 1000 + count)] or [batch["path"].to_numpy().astype(np.uint64)]
             for start in starts:
                 paths, rows = _choose(mix(start), tokens)
-                yield pd.DataFrame({"path": paths.astype(np.int64), "key": keys[rows]})
+                origin = 0 if count else batch["count"].to_numpy()[rows]
+                yield pd.DataFrame({"path": paths.astype(np.int64), "key": keys[rows], "origin": origin})
     return split
 
 
@@ -150,26 +156,30 @@ def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def candidate_links(sets: DataFrame, recall: float = RECALL) -> DataFrame:
     """Links (``a``, ``b``) that join all sets with similar sketches; ``sets`` has ``key`` and ``sketch``."""
-    place = "path long, key long"
+    place = "path long, key long, origin long"
     rows, links = saved(sets.mapInPandas(_split(repeats(recall)), place), "paths"), None
     for level in range(1, LEVELS + 1):
-        sizes = saved(rows.groupBy("path").count().where("count > 1"), "path-sizes")
-        small, large = sizes.where(F.col("count") <= BUCKET), sizes.where(F.col("count") > BUCKET)
-        buckets = rows.join(small.select("path"), "path")
-        if last := level == LEVELS:
-            # Sets that still agree are near copies of one text. They are compared in parts, each with the first of them.
-            crowd = rows.join(large, "path")
-            first = rows.join(large, "path").groupBy("path").agg(F.min("key").alias("first"), F.max("count").alias("count"))
-            parts = F.ceil(F.col("count") / (BUCKET // 2))
-            part = crowd.select(F.xxhash64("path", F.pmod(F.xxhash64("key"), parts)).alias("path"), "key")
-            heads = first.select(F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"), "path", "first")
-            buckets = buckets.unionByName(part).unionByName(heads.select(F.xxhash64("path", "part").alias("path"), F.col("first").alias("key"))).distinct()
-        found = (buckets.join(sets, "key").repartition("path").sortWithinPartitions("path").mapInPandas(_compare, "a long, b long"))
+        sizes = saved(rows.groupBy("path").agg(F.count("key").alias("count"), F.max("origin").alias("origin"))
+                      .where("count > 1"), "path-sizes")
+        alike = (F.col("origin") > 0) & (F.col("count") > CROWDED * F.col("origin")) | F.lit(level == LEVELS)
+        large = sizes.where(F.col("count") > BUCKET)
+        rows = rows.drop("origin")
+        buckets = rows.join(sizes.where(F.col("count") <= BUCKET).select("path"), "path")
+        # Near copies are compared in parts, each with the first of them, which ties the parts together.
+        crowd = rows.join(large.where(alike).select("path", F.ceil(F.col("count") / (BUCKET // 2)).alias("parts")), "path")
+        part = F.xxhash64("path", F.pmod(F.xxhash64("key"), "parts"))
+        heads = (crowd.groupBy("path").agg(F.min("key").alias("key"), F.max("parts").alias("parts"))
+                 .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))))
+        buckets = buckets.unionByName(crowd.select(part.alias("path"), "key").unionByName(
+            heads.select(F.xxhash64("path", "part").alias("path"), "key")).distinct())
+        found = buckets.join(sets, "key").repartition("path").sortWithinPartitions("path").mapInPandas(_compare, "a long, b long")
         found = saved(found.distinct(), "candidates")
         links = found if links is None else links.unionByName(found)
-        if last or large.isEmpty():
+        large = large.where(~alike).select("path", "count")
+        if large.isEmpty():
             return links
-        rows = saved(rows.join(sized(large.select("path")), "path").join(sets, "key").mapInPandas(_split(0), place), "paths")
+        rows = saved(rows.join(sized(large), "path").join(sets, "key").mapInPandas(_split(0), place), "paths")
+    return links
 
 
 def _verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
