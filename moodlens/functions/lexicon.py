@@ -23,10 +23,10 @@ class LexiconTooLarge(ValueError):
 
 
 def lexicon_map(lexicon: DataFrame, token_col: str = "token", weight_col: str = "weight",
-                max_entries: int = MAX_MAP_ENTRIES) -> Column:
+                max_entries: int | None = MAX_MAP_ENTRIES) -> Column:
     """Collect a size-checked lexicon into a ``map<string,int>`` literal Column."""
     n = lexicon.count()
-    if n > max_entries:
+    if max_entries is not None and n > max_entries:
         raise LexiconTooLarge(f"lexicon has {n} entries, more than {max_entries}")
     rows = lexicon.select(F.col(token_col).alias("t"), F.col(weight_col).cast("int").alias("w")).collect()
     weights: dict[str, int] = {}

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 WHITE_SPACE = (r"\x{9}-\x{d}\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}"
                r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}")
 
-# A sentence starts at a non-space character and runs, lazily, to the first
-# '.', '!' or '?' followed by white space, or to the end of the text.
-SENTENCE_PATTERN = rf"(?s)([^{WHITE_SPACE}].*?(?:[.!?][{WHITE_SPACE}]|\z))"
+# A sentence starts at a non-space character, which may be its end as well, and
+# runs, lazily, to the first '.', '!' or '?' followed by white space, or to the
+# end of the text.
+SENTENCE_PATTERN = rf"(?s)([^{WHITE_SPACE}].*?(?:(?<=[.!?])(?=[{WHITE_SPACE}])|\z))"
 # Trailing white space of a sentence; anchored on the last non-space
 # character so that runs of spaces do not make the engine backtrack.
 TRAILING_SPACE_PATTERN = rf"([^{WHITE_SPACE}])[{WHITE_SPACE}]+\z"

@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 # Hash buckets of the term-count features: 2^18.
 NUM_FEATURES = 1 << 18
 
-VECTOR_SCHEMA = "struct<type:tinyint,size:int,indices:array<int>,values:array<double>>"
-
 
 def tokenizer(text_col: str = "text", out_col: str = "words") -> Tokenizer:
     """Lower-case, then split at single white-space characters; punctuation stays."""
@@ -50,11 +48,9 @@ def featurize(df: DataFrame, text_col: str = "text", num_features: int = NUM_FEA
 def term_counts_long(df: DataFrame, key: str, vector_col: str = "features") -> DataFrame:
     """Sparse term-count vectors in long form: ``key, bucket, tf`` per non-empty bucket.
 
-    The vector is read through its JSON form, which exposes its indices and
-    values as arrays without leaving the JVM.
+    The vector's own fields hold its indices and values as arrays.
     """
-    parsed = df.select(key, F.from_json(F.to_json(F.struct(F.col(vector_col).alias("v"))),
-                                        f"v {VECTOR_SCHEMA}")["v"].alias("v"))
+    parsed = df.select(key, F.unwrap_udt(vector_col).alias("v"))
     return (parsed.select(key, F.explode(F.arrays_zip(F.col("v.indices").alias("bucket"),
                                                       F.col("v.values").alias("tf"))).alias("e"))
             .select(key, F.col("e.bucket").alias("bucket"), F.col("e.tf").alias("tf")))

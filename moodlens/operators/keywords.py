@@ -2,24 +2,21 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodlens.functions import text as T
 
-# Most tracked terms a literal array may hold; a feed tracks a handful.
-MAX_TERMS = 10_000
 # Up to this many terms, a substring test screens texts before tokenizing.
 MAX_SCREEN_TERMS = 64
 
 
-def active_terms(track_terms: DataFrame, max_terms: int = MAX_TERMS) -> list[str]:
-    """Lower-cased, distinct terms of the active rows, sorted; size-checked."""
+def active_terms(track_terms: DataFrame) -> list[str]:
+    """Lower-cased, distinct terms of the active rows, sorted. People keep this list by hand."""
     active = (track_terms.where(F.col("active"))
               .select(T.simple_lower("term").alias("term")).distinct())
-    n = active.count()
-    if n > max_terms:
-        raise ValueError(f"{n} active terms, more than {max_terms}")
     return sorted(r.term for r in active.collect() if r.term is not None)
 
 
@@ -27,7 +24,7 @@ def matched_terms(text: Column | str, terms: list[str]) -> Column:
     """Distinct tracked terms that equal a token of the text, ascending."""
     if not terms:
         return F.array().cast("array<string>")
-    return F.array_sort(F.array_intersect(T.tokens(text), F.array(*[F.lit(t) for t in terms])))
+    return F.array_sort(F.array_intersect(T.tokens(text), F.from_json(F.lit(json.dumps(terms)), "array<string>")))
 
 
 def may_mention(text: Column | str, terms: list[str]) -> Column:

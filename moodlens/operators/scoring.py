@@ -27,8 +27,8 @@ class LexiconScorer:
     over each text's tokens: one projection, no shuffle, fit for streams.
     A larger lexicon stays a table: the distinct texts are tokenized and
     joined with it (Spark broadcasts the lexicon when its size allows and
-    shuffles otherwise), and the scores are joined back by text. That path
-    is for tables; a stream needs the map form.
+    shuffles otherwise), and the scores are joined back by text. A stream
+    takes the map form at any size, as it must keep no state.
     """
 
     def __init__(self, lexicon: DataFrame, token_col: str = "token", weight_col: str = "weight"):
@@ -40,17 +40,15 @@ class LexiconScorer:
             self.weights = None
 
     def score(self, text: Column | str) -> Column:
-        """Integer lexicon score of a sentence (or of a whole text taken as one); map form only."""
+        """Integer lexicon score of a sentence (or of a whole text taken as one), by the map form."""
         if self.weights is None:
-            raise LexiconTooLarge("the lexicon is too large for a map literal; use score_frame")
+            return lexicon_score(T.tokens(text), lexicon_map(self.lexicon, max_entries=None))
         return lexicon_score(T.tokens(text), self.weights)
 
     def score_frame(self, df: DataFrame, text_col: str, out_col: str) -> DataFrame:
         """``df`` with ``out_col``, the score of ``text_col`` (null for a null text)."""
-        if self.weights is not None:
+        if self.weights is not None or df.isStreaming:
             return df.withColumn(out_col, self.score(text_col))
-        if df.isStreaming:
-            raise LexiconTooLarge("a stream needs a lexicon small enough for a map literal")
         # Each distinct text is scored once: partial aggregation collapses a
         # text repeated across many rows before any token is exploded.
         texts = df.select(F.col(text_col).alias("_t")).where(F.col("_t").isNotNull()).distinct()
@@ -74,10 +72,10 @@ def _join_scores(sentences: DataFrame, lexicon: DataFrame, keys: Sequence[str])
 
 def score_sentences(sentences: DataFrame, lexicon: DataFrame, key: str = "post_id") -> DataFrame:
     """``key, pos, sentence, score, sentiment_class`` for every sentence row."""
-    try:
-        scorer = LexiconScorer(lexicon)
+    scorer = LexiconScorer(lexicon)
+    if scorer.weights is not None or sentences.isStreaming:
         scored = sentences.withColumn("score", scorer.score("sentence"))
-    except LexiconTooLarge:
+    else:
         scored = _join_scores(sentences, lexicon, [key, "pos"])
     return scored.select(key, "pos", "sentence", "score", score_class("score").alias("sentiment_class"))
 
@@ -126,3 +124,19 @@ def labelled_posts(posts: DataFrame, lexicon: DataFrame, columns: Sequence[str]
     valid, _ = require_text(first)
     scored = with_longest_sentence(valid, LexiconScorer(lexicon))
     return scored.select("post_id", *carried, "sentence", "sentiment_class", "sentiment")
+
+
+def post_labels(posts: DataFrame, lexicon: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+    """``post_id``, ``columns``, ``sentiment_class`` and ``sentiment`` of each post with a valid text.
+
+    For reports that show no text. Every delivery is scored where it is read,
+    and only ids, times and the class go through the shuffle that picks the
+    earliest delivery, in a hash aggregation. Scoring the few repeated
+    deliveries costs less than moving and sorting all texts.
+    """
+    carried = [c for c in columns if c not in ("post_id", "text")]
+    rows = posts.select("post_id", "ingested_at", "text", *carried)
+    scored = with_longest_sentence(rows, LexiconScorer(lexicon)).withColumn("_valid", T.text_error("text").isNull())
+    arrived = F.coalesce("ingested_at", F.lit("0001-01-01").cast("timestamp"))
+    first = scored.groupBy("post_id").agg(*(F.min_by(c, arrived).alias(c) for c in (*carried, "sentiment_class", "_valid")))
+    return first.where("_valid").select("post_id", *carried, "sentiment_class", sentiment_label("sentiment_class").alias("sentiment"))

@@ -4,7 +4,7 @@ label indices, the split, and label mixes per carrier.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodlens.operators import features as FT
@@ -84,18 +84,20 @@ def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
 def term_frequency_by_class(spark: SparkSession, folder: str) -> DataFrame:
     """Per label and filtered word: occurrences ``n`` and containing rows ``n_docs``.
 
-    Each row first turns its words into (word, occurrences in the row) pairs
-    with array functions, so one aggregation by (label, word), combined
-    map-side, yields both counts; no shuffle carries single occurrences.
+    Each row gives one entry for every word and one for every distinct word,
+    and one aggregation by (label, word), combined map-side, sums both. The
+    work grows with the length of a text, and no shuffle carries single occurrences.
     """
     rows = labelled_rows(spark, folder).select(LABEL_COL, "text")
     filtered = FT.remove_stop_words(FT.tokenize(rows))
     words = F.filter("filtered", lambda w: w != F.lit(""))
-    per_row = F.transform(F.array_distinct(words), lambda w: F.struct(
-        w.alias("word"), F.size(F.filter(words, lambda x: x == w)).alias("k")))
-    pairs = filtered.select(LABEL_COL, F.explode(per_row).alias("p")).select(LABEL_COL, "p.word", "p.k")
-    return pairs.groupBy(LABEL_COL, "word").agg(F.sum("k").cast("long").alias("n"),
-                                                F.count(F.lit(1)).alias("n_docs"))
+
+    def entries(words: Column, n: int, n_docs: int) -> Column:
+        return F.transform(words, lambda w: F.struct(w.alias("word"), F.lit(n).alias("n"), F.lit(n_docs).alias("n_docs")))
+
+    per_row = F.concat(entries(words, 1, 0), entries(F.array_distinct(words), 0, 1))
+    pairs = filtered.select(LABEL_COL, F.explode(per_row).alias("p")).select(LABEL_COL, "p.*")
+    return pairs.groupBy(LABEL_COL, "word").agg(F.sum("n").alias("n"), F.sum("n_docs").alias("n_docs"))
 
 
 def top_terms_by_label(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
@@ -112,7 +114,8 @@ def top_terms_by_label(spark: SparkSession, folder: str, k: int = 20) -> DataFra
 
 def carrier_sentiment_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Per carrier and label: distinct rows and their share of the carrier's rows."""
-    rows = read_table(spark, folder, "airline_posts").where(F.col(LABEL_COL).isNotNull()).dropDuplicates()
+    rows = read_table(spark, folder, "airline_posts").where(F.col(LABEL_COL).isNotNull())
+    rows = rows.select("post_id", "carrier", LABEL_COL).distinct()
     per = rows.groupBy("carrier", LABEL_COL).agg(F.count(F.lit(1)).alias("n"))
     return per.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("carrier")))
 
@@ -120,6 +123,6 @@ def carrier_sentiment_distribution(spark: SparkSession, folder: str) -> DataFram
 def negative_reason_by_carrier(spark: SparkSession, folder: str) -> DataFrame:
     """Per carrier and stated reason: share among the carrier's distinct negative rows."""
     rows = (read_table(spark, folder, "airline_posts").where(F.col(LABEL_COL) == "negative")
-            .dropDuplicates())
+            .select("post_id", "carrier", "negative_reason").distinct())
     per = rows.groupBy("carrier", "negative_reason").agg(F.count(F.lit(1)).alias("n"))
     return per.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("carrier")))

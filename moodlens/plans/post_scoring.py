@@ -31,6 +31,9 @@ SELECT post_id,
 FROM posts GROUP BY post_id
 """
 
+# Tasks that write one date of a backfill at most.
+WRITERS_PER_DATE = 16
+
 POST_FIELDS = ("user_id", "created_at", "lang", "source", "text", "hashtags", "reply_to_post_id")
 
 
@@ -41,11 +44,15 @@ def valid_posts(spark: SparkSession, folder: str, columns=("text",)) -> DataFram
     return valid
 
 
-def require_text(spark: SparkSession, folder: str) -> DataFrame:
-    """Quarantine rows ``post_id, error`` for posts whose text cannot be scored."""
+def require_text(spark: SparkSession, folder: str, quarantine_path: str | None = None) -> DataFrame:
+    """Write posts whose text cannot be scored to a quarantine table (``post_id, error``) and read it back."""
+    from moodlens.session import fresh_location
+
+    quarantine_path = quarantine_path or fresh_location(spark, "post-quarantine")
     first = P.earliest_delivery(read_table(spark, folder, "posts"), ["text"])
     _, quarantine = P.require_text(first)
-    return quarantine
+    quarantine.write.mode("errorifexists").parquet(quarantine_path)
+    return spark.read.parquet(quarantine_path)
 
 
 def extract_text(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,7 +112,7 @@ def backfill_frame(posts: DataFrame, lexicon: DataFrame, terms: list[str]) -> tu
     first = P.earliest_delivery(posts, ["user_id", "created_at", "text"])
     checked = P.with_text_error(first)
     valid = checked.where(F.col("error").isNull()).drop("error")
-    quarantine = checked.where(F.col("error").isNotNull()).select("post_id", "error")
+    quarantine = checked.where(F.col("error").isNotNull()).select("post_id", "error", utc_date("created_at").alias("date"))
     scored = (S.with_longest_sentence(valid, S.LexiconScorer(lexicon))
               .withColumn("matched_terms", K.matched_terms("text", terms))
               .select("post_id", "user_id", "created_at", "sentence", "sentiment_class", "sentiment",
@@ -114,25 +121,23 @@ def backfill_frame(posts: DataFrame, lexicon: DataFrame, terms: list[str]) -> tu
 
 
 def write_backfill(scored: DataFrame, quarantine: DataFrame, table_path: str, quarantine_path: str) -> None:
-    """Write the scored posts partitioned by date and the quarantine beside them.
+    """Write the scored posts and the quarantine, both partitioned by date.
 
     Partition overwrite is dynamic: a run replaces exactly the dates it
-    produces and leaves other dates of the table alone, so a re-run of the
-    same history gives the same table. Rows are range-partitioned on
-    ``(date, post_id)`` before the write: each task holds a contiguous slice
-    of dates and writes a file for few of them, and a date that holds a
-    large share of all posts is cut into many tasks by ``post_id`` instead
-    of landing in one.
+    produces and leaves other dates of either table alone, so a re-run of the
+    same history gives the same tables. Each date is dealt out to
+    ``WRITERS_PER_DATE`` groups by a hash of ``post_id``, so a date that holds
+    a large share of all posts does not land in one task.
     """
     spark = scored.sparkSession
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        (scored.repartitionByRange("date", "post_id").write.mode("overwrite")
-         .partitionBy("date").parquet(table_path))
+        group = F.pmod(F.xxhash64("post_id"), F.lit(WRITERS_PER_DATE))
+        scored.repartition("date", group).write.mode("overwrite").partitionBy("date").parquet(table_path)
+        quarantine.write.mode("overwrite").partitionBy("date").parquet(quarantine_path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    quarantine.write.mode("overwrite").parquet(quarantine_path)
 
 
 def posts_backfill_scoring(spark: SparkSession, folder: str, table_path: str | None = None,

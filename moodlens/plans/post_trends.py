@@ -1,8 +1,8 @@
 """Batch reports over labelled posts: authors, tags, terms, hours, replies,
 sketches and delivery lag.
 
-Each report starts from ``labelled_posts``, which carries only the columns
-the report reads through the deduplicating shuffle.
+Reports that show no text start from ``post_labels``, which scores posts before
+the deduplicating shuffle; the others start from ``labelled_posts``.
 """
 
 from __future__ import annotations
@@ -37,33 +37,38 @@ SAMPLE_FRACTION = 0.01
 SAMPLE_SEED = 17
 
 
+def post_labels(spark: SparkSession, folder: str, columns=()) -> DataFrame:
+    """The label of every valid post, without its text."""
+    return S.post_labels(read_table(spark, folder, "posts"), read_table(spark, folder, "lexicon"), columns)
+
+
 def post_label_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """``sentiment, n, share``: posts per label of their longest sentence."""
-    return TR.label_distribution(labelled_posts(spark, folder))
+    return TR.label_distribution(post_labels(spark, folder))
 
 
 def user_sentiment_profile(spark: SparkSession, folder: str) -> DataFrame:
-    return TR.user_profile(labelled_posts(spark, folder, ["user_id"]))
+    return TR.user_profile(post_labels(spark, folder, ["user_id"]))
 
 
 def top_negative_users(spark: SparkSession, folder: str) -> DataFrame:
-    return TR.top_negative_users(labelled_posts(spark, folder, ["user_id"]), 10)
+    return TR.top_negative_users(post_labels(spark, folder, ["user_id"]), 10)
 
 
 def hashtag_sentiment(spark: SparkSession, folder: str) -> DataFrame:
-    return TR.hashtag_sentiment(labelled_posts(spark, folder, ["hashtags"]))
+    return TR.hashtag_sentiment(post_labels(spark, folder, ["hashtags"]))
 
 
 def hourly_sentiment_index(spark: SparkSession, folder: str) -> DataFrame:
-    return TR.hourly_index(labelled_posts(spark, folder, ["created_at"]))
+    return TR.hourly_index(post_labels(spark, folder, ["created_at"]))
 
 
 def sliding_sentiment_trend(spark: SparkSession, folder: str) -> DataFrame:
-    return TR.sliding_trend(labelled_posts(spark, folder, ["created_at"]))
+    return TR.sliding_trend(post_labels(spark, folder, ["created_at"]))
 
 
 def approx_distinct_users_by_label(spark: SparkSession, folder: str) -> DataFrame:
-    return TR.approx_users_by_hour(labelled_posts(spark, folder, ["user_id", "created_at"]))
+    return TR.approx_users_by_hour(post_labels(spark, folder, ["user_id", "created_at"]))
 
 
 def sentence_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,7 +91,7 @@ def term_sentiment_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reply_sentiment_flow(spark: SparkSession, folder: str) -> DataFrame:
-    return TR.reply_flow(labelled_posts(spark, folder, ["reply_to_post_id"]))
+    return TR.reply_flow(post_labels(spark, folder, ["reply_to_post_id"]))
 
 
 def sampled_label_share(spark: SparkSession, folder: str, fraction: float = SAMPLE_FRACTION,

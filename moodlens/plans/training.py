@@ -138,15 +138,16 @@ def text_pipeline(spark: SparkSession, folder: str, max_iter: int = 10) -> DataF
     from pyspark.ml.feature import StringIndexer
 
     train, test = split_rows(labelled_rows(spark, folder))
-    indexer = StringIndexer(inputCol=LABEL_COL, outputCol="label", handleInvalid="keep")
+    indexer = StringIndexer(inputCol=LABEL_COL, outputCol="label", handleInvalid="error")
     pipeline = Pipeline(stages=[FT.tokenizer(), FT.stop_words_remover(), FT.hashing_tf(), indexer,
                                 C.logistic_regression(max_iter=max_iter)])
     model = pipeline.fit(train)
-    n_known = len(model.stages[3].labels)
-    scored = model.transform(test)
+    # The holdout may have labels that the training rows lack, so it is indexed apart.
+    scoring = PipelineModel(stages=[s for i, s in enumerate(model.stages) if i != 3])
+    scored = scoring.transform(C.with_label_index(test, list(model.stages[3].labels), LABEL_COL, keep_unseen=True))
     return scored.select("post_id", "words", "filtered",
                          F.size("filtered").alias("n_terms"),
-                         F.when(F.col("label") < n_known, F.col("label")).alias("label"),
+                         F.col("label").cast("double").alias("label"),
                          F.col("prediction").cast("double").alias("prediction"))
 
 

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "moodlens",
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, checkpoint_dir: str | None = None) -> SparkSession:
     """Return a SparkSession configured for this library.
 
+    ``checkpoint_dir`` is a folder that every node can reach, for intermediate
+    tables, stream checkpoints and saved models.
+
     UTC session time, adaptive execution with partition coalescing and
     skew-join splitting, stream state in RocksDB (per-post state outgrows
     executor memory at scale), and the UI off.
@@ -33,31 +35,22 @@ def build_session(master: str | None = None, app_name: str = "moodlens",
                .config("spark.sql.streaming.stateStore.providerClass",
                        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
                .config("spark.ui.enabled", "false"))
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir``, or one in the session's warehouse.
 
     Jobs keep stream checkpoints, saved models and intermediate tables under
-    it, so that they survive the loss of an executor. The setting must name a
-    location every node can reach; it is read, never invented here.
+    it, so that they survive the loss of an executor. Every node can reach
+    either place.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root and spark.sparkContext.master.startswith("local"):
-        # A single-process session has no other node to share with, so a
-        # folder of this machine serves; it is made once and named in the
-        # session for every later job.
-        root = tempfile.mkdtemp(prefix="moodlens-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-    return root.rstrip("/")
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return (root or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/intermediate").rstrip("/")
 
 
 def fresh_location(spark: SparkSession, name: str) -> str:
@@ -73,5 +66,7 @@ def materialize(df):
     lost executor re-reads the saved table instead of recomputing the scan
     behind it.
     """
-    checkpoint_root(df.sparkSession)
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(checkpoint_root(df.sparkSession))
     return df.checkpoint(eager=True)

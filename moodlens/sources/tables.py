@@ -1,7 +1,7 @@
 """Named Parquet tables of a folder, read as batch DataFrames or as streams.
 
-Every table lives in ``{folder}/{name}.parquet``. Streams read the same
-folder with a fixed schema and a file-name filter, or a landing directory
+Every table lives in ``{folder}/{name}.parquet``, a file or a folder of part
+files. Streams read the same table with a fixed schema, or a landing directory
 that receives new Parquet files of one table.
 """
 
@@ -35,15 +35,15 @@ def read_stream(spark: SparkSession, folder: str, name: str, schema: str | None
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files of table ``name`` in ``folder``.
 
-    Files named ``{name}.parquet`` landing in ``folder`` are picked up as they
-    arrive. The schema is fixed up front (``STREAM_SCHEMAS`` by default), as a
-    stream must not infer it.
+    The table may be one file or a folder of part files; new part files are
+    picked up as they arrive. The schema is fixed up front (``STREAM_SCHEMAS``
+    by default), as a stream must not infer it.
     """
-    reader = (spark.readStream.schema(schema or STREAM_SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}.parquet"))
+    reader = spark.readStream.schema(schema or STREAM_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder.rstrip("/"))
+    # A stream reads a single file only through a pattern; this one matches the table's own name alone.
+    return reader.parquet(f"{folder.rstrip('/')}/{name}.parque[t]")
 
 
 def read_landing(spark: SparkSession, path: str, schema: str,

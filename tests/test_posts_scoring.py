@@ -138,8 +138,6 @@ def test_active_terms_lowercases_and_drops_inactive(spark):
     terms = spark.createDataFrame([(1, "SkyRail", True), (2, "skyrail", True), (3, "gone", False)],
                                   "term_id int, term string, active boolean")
     assert K.active_terms(terms) == ["skyrail"]
-    with pytest.raises(ValueError):
-        K.active_terms(terms, max_terms=0)
 
 
 def test_longest_sentence_with_a_large_lexicon_matches_the_map_form(spark, posts, lexicon):
