@@ -12,13 +12,15 @@ classifier is wrapped with the feature stages and a label decoder into one
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from itertools import product
+from multiprocessing.pool import ThreadPool
 
-from pyspark import StorageLevel
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import IndexToString, StringIndexer, StringIndexerModel
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -106,19 +108,21 @@ def search(train: DataFrame, classifier: str = LOGISTIC_REGRESSION, text_col: st
             raise ValueError(f"unknown classifier {classifier!r}")
         evaluator = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction",
                                                       metricName="f1")
-        cv = CrossValidator(estimator=est, estimatorParamMaps=maps, evaluator=evaluator,
-                            numFolds=num_folds, foldCol="fold", parallelism=parallelism,
-                            collectSubModels=True)
-        cv_model = cv.fit(feats)
-        fold_scores = [[0.0] * num_folds for _ in maps]
-        for f in range(num_folds):
-            held = feats.where(F.col("fold") == f)
-            for j in range(len(maps)):
-                fold_scores[j][f] = evaluator.evaluate(cv_model.subModels[f][j].transform(held))
-        avg = list(cv_model.avgMetrics)
+
+        def score(task: tuple[int, int]) -> float:
+            j, fold = task
+            model = est.fit(feats.where(F.col("fold") != fold), maps[j])
+            return evaluator.evaluate(model.transform(feats.where(F.col("fold") == fold)))
+
+        # Spark's own cross-validation keeps only means, so the folds are scored here.
+        with ThreadPool(parallelism) as pool:
+            scores = pool.map(inheritable_thread_target(feats.sparkSession)(score),
+                              list(product(range(len(maps)), range(num_folds))), chunksize=1)
+        fold_scores = [scores[at:at + num_folds] for at in range(0, len(scores), num_folds)]
+        avg = [sum(folds) / num_folds for folds in fold_scores]
         best = max(range(len(maps)), key=lambda j: (avg[j], -j))
         stages = [FT.tokenizer(text_col), FT.stop_words_remover(), FT.hashing_tf(num_features=num_features),
-                  cv_model.bestModel]
+                  est.fit(feats, maps[best])]
         if label_model is not None:
             stages.append(IndexToString(inputCol="prediction", outputCol="predicted_label",
                                         labels=label_model.labels))

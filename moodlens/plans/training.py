@@ -20,8 +20,9 @@ from moodlens.functions.labels import score_class
 from moodlens.operators import classify as C
 from moodlens.operators import features as FT
 from moodlens.operators import metrics as M
-from moodlens.plans.labelled_posts import LABEL_COL, labelled_rows
 from moodlens.operators.scoring import LexiconScorer
+from moodlens.plans.labelled_posts import LABEL_COL, labelled_rows
+from moodlens.session import fresh_location, materialize
 from moodlens.sources.csv import read_labelled_csv
 from moodlens.sources.sinks import write_text_report
 from moodlens.sources.tables import read_table
@@ -82,17 +83,21 @@ def train_and_report(rows: DataFrame, classifier: str = C.LOGISTIC_REGRESSION, t
 
 
 def run_training_job(spark: SparkSession, input_path: str, output_path: str,
-                     classifier: str = C.LOGISTIC_REGRESSION) -> DataFrame:
+                     classifier: str = C.LOGISTIC_REGRESSION, model_path: str | None = None) -> DataFrame:
     """The whole training job: labelled CSV at ``input_path`` to a text report
-    at ``output_path`` (which must not exist). Returns the report rows.
+    at ``output_path`` (which must not exist). Returns the report rows, and
+    saves the fitted model at ``model_path`` if that is given.
 
     Every column is read as text and rows with a null text are dropped;
     rows without a label cannot be indexed and are left out.
     """
     rows = read_labelled_csv(spark, input_path).where(F.col(LABEL_COL).isNotNull())
     run = train_and_report(rows, classifier)
-    write_text_report(run.report, output_path, C.MODEL_NAMES[classifier])
-    return run.report
+    if model_path:
+        C.save_model(run.search.scoring_model, model_path)
+    report = materialize(run.report)
+    write_text_report(report, output_path, C.MODEL_NAMES[classifier])
+    return report
 
 
 def fit_single(train: DataFrame, estimator, label_col: str = LABEL_COL) -> tuple[PipelineModel, list[str]]:
@@ -104,9 +109,9 @@ def fit_single(train: DataFrame, estimator, label_col: str = LABEL_COL) -> tuple
     return PipelineModel(stages=stages), list(label_model.labels)
 
 
-def _score_known(model: PipelineModel, labels: list[str], rows: DataFrame) -> DataFrame:
+def _score_known(model: PipelineModel, labels: list[str], rows: DataFrame, carry=()) -> DataFrame:
     scored = model.transform(C.with_label_index(rows, labels, LABEL_COL, keep_unseen=True))
-    return scored.select("post_id", F.col("label").cast("double").alias("label"),
+    return scored.select("post_id", *carry, F.col("label").cast("double").alias("label"),
                          F.col("prediction").cast("double").alias("prediction"))
 
 
@@ -161,9 +166,15 @@ def param_grid_scores(spark: SparkSession, folder: str) -> DataFrame:
     return C.candidate_scores(spark, _lr_search(spark, folder))
 
 
-def cross_validate_folds(spark: SparkSession, folder: str) -> DataFrame:
-    """Weighted F1 of every candidate on every fold, the winner marked."""
-    return C.fold_scores(spark, _lr_search(spark, folder))
+def cross_validate_folds(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """Weighted F1 of every candidate on every fold, the winner marked.
+
+    The winner, refitted on all training rows, is saved at ``model_path``
+    (under the checkpoint root unless given) for :func:`predict_posts`.
+    """
+    result = _lr_search(spark, folder)
+    C.save_model(result.scoring_model, model_path or fresh_location(spark, "text-model"))
+    return C.fold_scores(spark, result)
 
 
 def compare_models(spark: SparkSession, folder: str) -> DataFrame:
@@ -183,14 +194,20 @@ def compare_models(spark: SparkSession, folder: str) -> DataFrame:
     return both.withColumn("chosen", rank == 1)
 
 
-def fitted_text_model(spark: SparkSession, folder: str, model_path: str | None = None) -> str:
-    """Search and refit the text classifier on the training rows, save it and
-    return its location (under the checkpoint root unless given)."""
-    from moodlens.session import fresh_location
+def report_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows that :func:`run_training_job` reads from the table's CSV form,
+    where an empty text is a missing one."""
+    return labelled_rows(spark, folder).where("text != ''")
+
 
-    path = model_path or fresh_location(spark, "text-model")
-    C.save_model(_lr_search(spark, folder).scoring_model, path)
-    return path
+def report_model(spark: SparkSession, folder: str, model_path: str | None = None) -> PipelineModel:
+    """The model that :func:`run_training_job` saved at ``model_path``. Without
+    a path, the same search is run on the same rows, and its model saved and reloaded."""
+    if model_path is None:
+        model_path = fresh_location(spark, "text-model")
+        train, _ = split_rows(report_rows(spark, folder))
+        C.save_model(C.search(train, parallelism=SEARCH_PARALLELISM).scoring_model, model_path)
+    return C.load_model(model_path)
 
 
 def predict_with(model: PipelineModel, posts: DataFrame, carry=("post_id",)) -> DataFrame:
@@ -199,17 +216,22 @@ def predict_with(model: PipelineModel, posts: DataFrame, carry=("post_id",)) ->
             .select(*carry, F.col("prediction").cast("double").alias("prediction"), "predicted_label"))
 
 
-def predict_posts(spark: SparkSession, folder: str) -> DataFrame:
-    """Score every feed post with a text using the saved and reloaded classifier."""
-    model = C.load_model(fitted_text_model(spark, folder))
-    return predict_with(model, read_table(spark, folder, "posts"))
+def predict_posts(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """Score every feed post with a text, using the classifier that
+    :func:`cross_validate_folds` saved at ``model_path``, or saves now."""
+    if model_path is None:
+        model_path = fresh_location(spark, "text-model")
+        cross_validate_folds(spark, folder, model_path)
+    return predict_with(C.load_model(model_path), read_table(spark, folder, "posts"))
 
 
-def carrier_holdout_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    """Per carrier: holdout rows, accuracy and weighted F1 of the searched
-    logistic regression, each carrier evaluated on its own classes."""
-    run = train_and_report(labelled_rows(spark, folder), carry=("carrier",))
-    counts = M.class_counts(run.holdout.where(F.col("label").isNotNull()), groups=["carrier"])
+def carrier_holdout_metrics(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """Per carrier: holdout rows, accuracy and weighted F1 of the training
+    report's model, each carrier evaluated on its own classes."""
+    model = report_model(spark, folder, model_path)
+    _, test = split_rows(report_rows(spark, folder))
+    holdout = _score_known(model, model.stages[-1].getLabels(), test, carry=("carrier",))
+    counts = M.class_counts(holdout.where(F.col("label").isNotNull()), groups=["carrier"])
     return M.grouped_summary(counts, ["carrier"])
 
 
@@ -226,8 +248,6 @@ def train_sentence_model(spark: SparkSession, folder: str) -> TrainingRun:
 
 def sentence_model_training(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """Report of the sentence classifier on its holdout; the model is saved."""
-    from moodlens.session import fresh_location
-
     run = train_sentence_model(spark, folder)
     C.save_model(run.search.scoring_model, model_path or fresh_location(spark, "sentence-model"))
     return run.report

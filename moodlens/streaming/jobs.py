@@ -8,12 +8,14 @@ until everything landed is processed and read the result back.
 
 Scoring is stateless: each post is matched, validated and scored alone, with
 the lexicon as a map literal, so a stream keeps no state and any cut into
-micro-batches gives the batch result. Deduplication and upserts keep one
-aggregate per post in the state store, partitioned by ``post_id``.
+micro-batches gives the batch result. Deduplication and upserts need no state
+either: each micro-batch is aggregated alone, and readers merge the parts.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,34 +60,44 @@ def earliest_scored(scored: DataFrame) -> DataFrame:
     return first.select("post_id", "m.ingested_at", "m.key", "m.value")
 
 
-UPSERT_COLUMNS = ("sentence", "sentiment", "first_ingested_at", "last_ingested_at", "deliveries")
+def delivery_history(scored: DataFrame) -> DataFrame:
+    """Each scored delivery as a post's history of one delivery."""
+    return scored.select("post_id", F.col("key").alias("sentence"), F.col("value").alias("sentiment"),
+                         F.col("ingested_at").alias("first_ingested_at"), F.col("ingested_at").alias("last_ingested_at"),
+                         F.lit(1).cast("long").alias("deliveries"))
 
 
-def post_state(scored: DataFrame) -> DataFrame:
-    """Per post: the label of its latest kept delivery and its delivery history."""
-    agg = scored.groupBy("post_id").agg(
-        F.max(F.struct("ingested_at", "key", "value")).alias("last"),
-        F.min("ingested_at").alias("first_ingested_at"),
-        F.max("ingested_at").alias("last_ingested_at"),
-        F.count(F.lit(1)).alias("deliveries"))
-    return agg.select("post_id", F.col("last.key").alias("sentence"), F.col("last.value").alias("sentiment"),
-                      "first_ingested_at", "last_ingested_at", "deliveries")
+def merged_history(histories: DataFrame) -> DataFrame:
+    """Per post: the label of its latest kept delivery, and its deliveries' times and number."""
+    agg = histories.groupBy("post_id").agg(
+        F.max(F.struct("last_ingested_at", "sentence", "sentiment")).alias("last"),
+        F.min("first_ingested_at").alias("first_ingested_at"),
+        F.sum("deliveries").alias("deliveries"))
+    return agg.select("post_id", "last.sentence", "last.sentiment", "first_ingested_at", "last.last_ingested_at", "deliveries")
 
 
-def term_hour_counts(posts: DataFrame, terms: list[str], window: str = WINDOW) -> DataFrame:
-    """Per term and UTC-aligned window of ``created_at``: distinct tracked posts.
+def term_mentions(posts: DataFrame, terms: list[str]) -> DataFrame:
+    """``post_id, created_at, term`` for every term that a delivery mentions."""
+    return tracked_valid_posts(posts, terms).select("post_id", "created_at", F.explode("matched_terms").alias("term"))
 
-    Deliveries are reduced to one per (post, term) before counting, which
-    on a stream keeps one state entry per pair.
-    """
-    pairs = (tracked_valid_posts(posts, terms)
-             .select("post_id", "created_at", F.explode("matched_terms").alias("term"))
-             .dropDuplicates(["post_id", "term"]))
-    counts = pairs.groupBy("term", F.window("created_at", window).alias("w")).agg(
+
+def distinct_mentions(mentions: DataFrame) -> DataFrame:
+    """One mention per post and term."""
+    return mentions.dropDuplicates(["post_id", "term"])
+
+
+def mentions_per_window(mentions: DataFrame, window: str = WINDOW) -> DataFrame:
+    """Per term and UTC-aligned window of ``created_at``: distinct posts."""
+    counts = distinct_mentions(mentions).groupBy("term", F.window("created_at", window).alias("w")).agg(
         F.count(F.lit(1)).alias("n_posts"))
     return counts.select("term", F.col("w.start").alias("window_start"), "n_posts")
 
 
+def term_hour_counts(posts: DataFrame, terms: list[str], window: str = WINDOW) -> DataFrame:
+    """Per term and UTC-aligned window of ``created_at``: distinct tracked posts."""
+    return mentions_per_window(term_mentions(posts, terms), window)
+
+
 def closed_term_window_counts(posts: DataFrame, terms: list[str], window: str = WINDOW,
                               lateness: str = LATENESS) -> DataFrame:
     """Per term and window of ``created_at``: distinct tracked posts, with
@@ -168,6 +180,13 @@ def _run_file_stream(spark: SparkSession, name: str, frame: DataFrame, schema: s
     return spark.read.schema(schema).parquet(f"{base}/out")
 
 
+def _run_partial_results(spark: SparkSession, name: str, frame: DataFrame,
+                         aggregate: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    base = fresh_location(spark, name)
+    SK.run_until_done(SK.start_partial_results(frame, aggregate, f"{base}/parts", f"{base}/checkpoint", SK.AVAILABLE_NOW))
+    return SK.partial_results(spark, f"{base}/parts")
+
+
 def post_stream_source(spark: SparkSession, folder: str) -> DataFrame:
     """Every posts row, read as a stream of landed files and written out
     unchanged: the source the scoring jobs read, end to end."""
@@ -199,21 +218,15 @@ def post_stream_scoring(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_dedup_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """One scored row per tracked post: its earliest kept delivery."""
-    frame = earliest_scored(scored_posts(read_stream(spark, folder, "posts"),
-                                         read_table(spark, folder, "lexicon"), _terms(spark, folder)))
-    base = fresh_location(spark, "stream-dedup-scoring")
-    SK.run_until_done(SK.start_versioned_upsert(frame, f"{base}/changes", f"{base}/checkpoint", SK.AVAILABLE_NOW))
-    return SK.current_rows(spark, f"{base}/changes", ["post_id"], ["ingested_at", "key", "value"])
+    frame = scored_posts(read_stream(spark, folder, "posts"), read_table(spark, folder, "lexicon"), _terms(spark, folder))
+    return earliest_scored(_run_partial_results(spark, "stream-dedup-scoring", frame, earliest_scored))
 
 
 def post_sentiment_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """One current sentiment row per tracked post, merged per micro-batch."""
+    """One current sentiment row per tracked post, merged from what each micro-batch found."""
     scored = scored_posts(read_stream(spark, folder, "posts"), read_table(spark, folder, "lexicon"),
                           _terms(spark, folder))
-    base = fresh_location(spark, "post-sentiment-upsert")
-    SK.run_until_done(SK.start_versioned_upsert(post_state(scored), f"{base}/changes", f"{base}/checkpoint",
-                                                SK.AVAILABLE_NOW))
-    return SK.current_rows(spark, f"{base}/changes", ["post_id"], list(UPSERT_COLUMNS))
+    return merged_history(_run_partial_results(spark, "post-sentiment-upsert", delivery_history(scored), merged_history))
 
 
 def _index(spark: SparkSession, folder: str) -> str:
@@ -248,11 +261,9 @@ def late_window_drop(spark: SparkSession, folder: str, window: str = WINDOW,
 
 
 def term_stream_counts(spark: SparkSession, folder: str, window: str = WINDOW) -> DataFrame:
-    """Hourly distinct posts per tracked term, streamed in complete mode."""
-    frame = term_hour_counts(read_stream(spark, folder, "posts"), _terms(spark, folder), window)
-    base = fresh_location(spark, "term-stream-counts")
-    SK.run_until_done(SK.start_complete_table(frame, f"{base}/table", f"{base}/checkpoint", SK.AVAILABLE_NOW))
-    return spark.read.parquet(f"{base}/table")
+    """Hourly distinct posts per tracked term, counted from the mentions that each micro-batch found."""
+    mentions = term_mentions(read_stream(spark, folder, "posts"), _terms(spark, folder))
+    return mentions_per_window(_run_partial_results(spark, "term-stream-counts", mentions, distinct_mentions), window)
 
 
 def term_window_counts(spark: SparkSession, folder: str, window: str = WINDOW,
@@ -264,9 +275,9 @@ def term_window_counts(spark: SparkSession, folder: str, window: str = WINDOW,
                             "term string, window_start timestamp, window_end timestamp, n_posts bigint")
 
 
-def model_stream_scoring(spark: SparkSession, folder: str) -> DataFrame:
+def model_stream_scoring(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """Tracked posts scored on the stream by the saved three-class text model."""
-    model = C.load_model(TR.fitted_text_model(spark, folder))
+    model = TR.report_model(spark, folder, model_path)
     frame = model_scored_posts(read_stream(spark, folder, "posts"), model, _terms(spark, folder))
     return _run_file_stream(spark, "model-stream-scoring", frame,
                             "post_id bigint, ingested_at timestamp, prediction double, predicted_label string")

@@ -2,22 +2,20 @@
 
 - ``start_file_stream``: Parquet file sink; Spark's sink log makes every
   micro-batch visible once, also after a restart from the checkpoint.
-- ``start_versioned_upsert``: for keyed aggregates in update mode. Each
-  micro-batch's changed rows are written to their own ``batch_id=N`` folder,
-  replacing that folder if the batch is replayed, so a replay leaves the
-  table unchanged. The current table is, per key, the row of the latest
-  batch (``current_rows``); ``compact`` writes that view out once the
-  change folders pile up.
+- ``start_partial_results``: for keyed aggregates without state. Each
+  micro-batch is aggregated alone and written to its own ``batch_id=N``
+  folder, replacing that folder if the batch is replayed, so a replay leaves
+  the table unchanged. Readers merge the partial results with the same kind
+  of aggregation (``partial_results``).
 - ``start_complete_table``: for small aggregates in complete mode; every
   micro-batch replaces the whole result table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 # Micro-batch interval of the long-running jobs.
@@ -39,29 +37,20 @@ def start_file_stream(df: DataFrame, output: str, checkpoint: str, trigger: dict
     return writer.start()
 
 
-def start_versioned_upsert(df: DataFrame, target: str, checkpoint: str,
-                           trigger: dict | None = None) -> StreamingQuery:
-    """Write the rows each micro-batch changes to ``target/batch_id=N``."""
+def start_partial_results(df: DataFrame, aggregate: Callable[[DataFrame], DataFrame], target: str,
+                          checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Write ``aggregate`` of each micro-batch of ``df`` to ``target/batch_id=N``."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{target.rstrip('/')}/batch_id={batch_id}")
+        aggregate(batch).write.mode("overwrite").parquet(f"{target.rstrip('/')}/batch_id={batch_id}")
 
-    return (df.writeStream.outputMode("update").foreachBatch(write_batch)
+    return (df.writeStream.outputMode("append").foreachBatch(write_batch)
             .option("checkpointLocation", checkpoint).trigger(**(trigger or ONE_SECOND)).start())
 
 
-def current_rows(spark: SparkSession, target: str, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Per key, ``columns`` of the row written by the latest micro-batch."""
-    changes = spark.read.parquet(target)
-    latest = changes.groupBy(*key).agg(
-        F.max_by(F.struct(*columns), "batch_id").alias("r"))
-    return latest.select(*key, *[F.col(f"r.{c}").alias(c) for c in columns])
-
-
-def compact(spark: SparkSession, target: str, key: Sequence[str], columns: Sequence[str],
-            output: str) -> None:
-    """Write the current rows of ``target`` to ``output`` as one table."""
-    current_rows(spark, target, key, columns).write.mode("errorifexists").parquet(output)
+def partial_results(spark: SparkSession, target: str) -> DataFrame:
+    """What all micro-batches wrote to ``target``, to be merged by key."""
+    return spark.read.parquet(target).drop("batch_id")
 
 
 def start_complete_table(df: DataFrame, target: str, checkpoint: str,

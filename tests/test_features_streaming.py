@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+import shutil
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -153,3 +155,33 @@ def test_closed_term_windows_count_each_post_once_over_two_landings(spark, small
         F.col("window_start") + F.expr("INTERVAL 1 HOUR") <= F.lit(newest - dt.timedelta(days=1)))
     assert got.select("term", "window_start", "n_posts").exceptAll(want).count() == 0
     assert want.exceptAll(got.select("term", "window_start", "n_posts")).count() == 0
+
+
+def test_partial_results_merge_over_landings_and_a_replay(spark, small, scratch):
+    posts = read_table(spark, small, "posts")
+    terms, lexicon = SJ._terms(spark, small), read_table(spark, small, "lexicon")
+    cut = dt.datetime(2026, 3, 9)
+    halves = [posts.where(F.col("ingested_at") < F.lit(cut)), posts.where(F.col("ingested_at") >= F.lit(cut))]
+    landing, parts = f"{scratch}/landing", f"{scratch}/parts"
+    for half in halves:
+        # Every post of the first half arrives again with the second one.
+        half.unionByName(halves[0]).write.mode("append").parquet(landing)
+        frame = SJ.delivery_history(SJ.scored_posts(read_landing(spark, landing, POSTS_SCHEMA), lexicon, terms))
+        SK.run_until_done(SK.start_partial_results(frame, SJ.merged_history, parts, f"{scratch}/ckpt", SK.AVAILABLE_NOW))
+    # The last batch runs again if its commit is missing from the checkpoint.
+    last = max(int(p.name) for p in Path(f"{scratch}/ckpt/commits").iterdir() if p.name.isdigit())
+    shutil.copytree(f"{scratch}/ckpt", f"{scratch}/ckpt-again", ignore=lambda folder, names: (
+        {str(last), f".{last}.crc"} & set(names) if folder.endswith("commits") else set()))
+    frame = SJ.delivery_history(SJ.scored_posts(read_landing(spark, landing, POSTS_SCHEMA), lexicon, terms))
+    SK.run_until_done(SK.start_partial_results(frame, SJ.merged_history, parts, f"{scratch}/ckpt-again", SK.AVAILABLE_NOW))
+    got = SJ.merged_history(SK.partial_results(spark, parts))
+    landed = SJ.scored_posts(spark.read.parquet(landing), lexicon, terms)
+    want = SJ.merged_history(SJ.delivery_history(landed))
+    assert got.count() == want.count() > 0
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
+def test_streamed_term_counts_equal_batch_counts(spark, small):
+    streamed = SJ.term_stream_counts(spark, small)
+    batch = SJ.term_hour_counts(read_table(spark, small, "posts"), SJ._terms(spark, small))
+    assert batch.count() > 0 and streamed.exceptAll(batch).isEmpty() and batch.exceptAll(streamed).isEmpty()

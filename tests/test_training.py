@@ -99,3 +99,22 @@ def test_csv_round_trip(spark, scratch):
     expected = {r[0]: (r[1] if r[1] != "" else None, r[2]) for r in rows}
     assert got == expected
     assert sorted(int(r.post_id) for r in read_labelled_csv(spark, path).collect()) == [1, 4, 5]
+
+
+def test_carriers_share_the_reports_model_and_holdout(spark, labelled, scratch, monkeypatch):
+    monkeypatch.setattr(C.param_grid, "__defaults__", ((0.4,), (5,), (0.0,)))
+    rows = labelled.withColumn("carrier", F.concat(F.lit("c"), F.col("post_id") % 3))
+    # An empty text is a missing one in CSV files.
+    empty = spark.range(1000, 1050).select(F.col("id").alias("post_id"), F.lit("").alias("text"),
+                                           F.lit("neutral").alias("airline_sentiment"), F.lit("c0").alias("carrier"))
+    rows.unionByName(empty).write.parquet(f"{scratch}/airline_posts.parquet")
+    write_csv_strings(spark.read.parquet(f"{scratch}/airline_posts.parquet"), f"{scratch}/csv")
+    report = TR.run_training_job(spark, f"{scratch}/csv", f"{scratch}/report", model_path=f"{scratch}/model").collect()
+    carriers = TR.carrier_holdout_metrics(spark, scratch, f"{scratch}/model").collect()
+    n = sum(r.n_rows for r in carriers)
+    assert n == sum(r.value for r in report if r.predicted is not None) > 0
+    assert sum(r.n_rows * r.accuracy for r in carriers) / n == pytest.approx(_accuracy_of(report))
+
+
+def _accuracy_of(rows):
+    return [r.value for r in rows if r.metric == "accuracy"][0]
