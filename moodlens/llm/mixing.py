@@ -100,12 +100,19 @@ def mixture(docs: DataFrame, keep: float = KEEP) -> DataFrame:
     and a text are drawn together. Adds ``__weight``, ``__probability`` and
     ``__sampled`` to the columns of :func:`described`.
     """
-    rows = described(docs)
+    return drawn(saved(described(docs), "mixture-rows"), keep)
+
+
+def drawn(rows: DataFrame, keep: float = KEEP) -> DataFrame:
+    """:func:`mixture` for documents that are already :func:`described`; other columns, texts included, may be missing.
+
+    ``rows`` is read twice, so it should be a saved table.
+    """
     keys = [F.col(f"__{x}").alias(x) for x in DIMENSIONS]
     cells = saved(rows.groupBy(*keys).agg(F.sum("__tokens").alias("tokens")).where("tokens > 0"), "mixture-cells")
     cells = saved(calibrated(rake(cells), keep), "mixture")
-    drawn = cells.select(*(F.col(x).alias(f"__{x}") for x in DIMENSIONS), F.col("weight").alias("__weight"),
-                         F.col("probability").alias("__probability"))
-    rows = rows.join(sized(drawn), [f"__{x}" for x in DIMENSIONS], "left")
+    weights = cells.select(*(F.col(x).alias(f"__{x}") for x in DIMENSIONS), F.col("weight").alias("__weight"),
+                           F.col("probability").alias("__probability"))
+    rows = rows.join(sized(weights), [f"__{x}" for x in DIMENSIONS], "left")
     chance = F.when(F.col("__tokens") > 0, F.col("__probability")).otherwise(1.0)
     return rows.withColumn("__probability", chance).withColumn("__sampled", F.col("__draw") < F.col("__probability"))

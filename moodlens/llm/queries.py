@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodlens.llm import copies, language, mixing, pieces, quality, secrets, similar, warc
+from moodlens.llm.tables import saved
 from moodlens.session import fresh_location
 
 #: From this probability on, a document counts as good.
@@ -76,7 +77,8 @@ def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document with its part in a mixture of sources, languages and topics."""
-    mixed = mixing.mixture(documents(spark, sf_dir))
+    described = mixing.described(documents(spark, sf_dir).select("doc_id", "text", "lang", "source")).drop("text")
+    mixed = mixing.drawn(saved(described, "mixture-rows"))
     names = ("source", "lang", "topic", "tokens", "weight", "probability", "sampled")
     return mixed.select("doc_id", *(F.col(f"__{x}").alias(x) for x in names))
 
