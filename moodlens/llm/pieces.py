@@ -9,6 +9,7 @@ library encodes every new part as well.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
@@ -24,23 +25,29 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 #: Stands before a part when the library encodes it: a private character that no piece holds.
 GUARD = "\ue000"
-#: Parts that a worker remembers (some 150 MB) before it starts afresh.
-REMEMBERED = 400_000
+#: Parts after which a worker forgets those that it has not met lately. It holds twice as many at most, some 220 MB.
+REMEMBERED = 300_000
 #: Texts encoded together.
 BLOCK = 256
 RESULT = pa.struct({"ids": pa.list_(pa.int32()), "decoded": pa.string(), "merged": pa.bool_()})
 
 
 class Parts(dict):
-    """Ids of the parts seen so far, as bytes of 32-bit numbers. A part that is missing is merged and noted in ``new``."""
+    """Ids of the parts seen lately, as bytes of 32-bit numbers.
 
-    def __init__(self, merge: Callable[[str], bytes]):
+    A part that is missing is taken from ``older`` parts, or merged and noted in ``new``.
+    """
+
+    def __init__(self, merge: Callable[[str], bytes], older: dict[str, bytes]):
         super().__init__()
-        self.merge, self.new = merge, []
+        self.merge, self.older, self.new = merge, older, []
 
     def __missing__(self, part: str) -> bytes:
-        self.new.append(part)
-        self[part] = ids = self.merge(part)
+        ids = self.older.get(part)
+        if ids is None:
+            self.new.append(part)
+            ids = self.merge(part)
+        self[part] = ids
         return ids
 
 
@@ -61,7 +68,7 @@ class PieceEncoder:
         self.ranks = {p: places[x] for p, x in scores.items()}
         self.cut = self._cut()
         self.guard = len(library.encode(GUARD))
-        self.known = Parts(self.merge)
+        self.known = Parts(self.merge, {})
         #: Parts for which the library's ids were taken, because the merges gave others.
         self.corrected: set[str] = set()
 
@@ -105,17 +112,18 @@ class PieceEncoder:
                 found.append(self.ids[s])
             else:
                 found += [self.bytes[b] for b in s.encode()]
-        return np.array(found, np.int32).tobytes()
+        return array("i", found).tobytes()
 
     def encode(self, texts: list[str]) -> tuple[list[np.ndarray], list[bool]]:
         """Ids of each text, and whether the merges alone gave them."""
         if len(self.known) > REMEMBERED:
-            self.known = Parts(self.merge)
+            self.known.older = {}
+            self.known = Parts(self.merge, self.known)
         cut = [self.cut.findall(SPACE * bool(x) + x.replace(" ", SPACE)) for x in texts]
         ids = [b"".join(map(self.known.__getitem__, parts)) for parts in cut]
         new, self.known.new = self.known.new, []
         for part, found in zip(new, self.library.encode([GUARD + p for p in new], num_threads=1)):
-            expected = np.array(found[self.guard:], np.int32).tobytes()
+            expected = array("i", found[self.guard:]).tobytes()
             if self.known[part] != expected:
                 self.corrected.add(part)
                 self.known[part] = expected
