@@ -205,3 +205,15 @@ def test_archives_round_trip(spark, tmp_path):
         assert found[i].record_type == ("revisit" if i in (1, None) else "response") and found[i].refers_to == (2 if i in (1, None) else None)
         assert i in (1, None) or bytes(found[i].payload) == data
     assert warc.read_archives(warc.write_archives(pages.where("page_id < 0"), str(tmp_path / "none"))).isEmpty()
+
+
+def test_pieces_stay_right_when_parts_are_forgotten(monkeypatch):
+    path = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")
+    if not os.path.exists(path):
+        pytest.skip("TOKENIZER_DIR has no vocabulary")
+    monkeypatch.setattr(pieces, "REMEMBERED", 3)
+    with open(path, "rb") as file:
+        own = pieces.PieceEncoder(file.read())
+    for text in ["one two three four", "one five", "six seven eight nine", "one two", "", "ten eleven twelve one"] * 2:
+        assert own.encode([text])[0][0].tolist() == own.library.encode(text)
+        assert len(own.known.older) <= 3 + 4
