@@ -81,6 +81,14 @@ def _readable(estimator, param_map: dict) -> dict:
     return {p.name: v for p, v in param_map.items()}
 
 
+def _fit_key(estimator, param_map: dict) -> tuple:
+    """What a candidate's fit depends on: without regularisation, its elastic-net mixing changes nothing."""
+    params = _readable(estimator, param_map)
+    if not params.get("regParam"):
+        params.pop("elasticNetParam", None)
+    return tuple(sorted(params.items()))
+
+
 def search(train: DataFrame, classifier: str = LOGISTIC_REGRESSION, text_col: str = "text",
            label_col: str = "airline_sentiment", key_col: str = "post_id", index_labels: bool = True,
            num_features: int = FT.NUM_FEATURES, num_folds: int = 3, parallelism: int = 4,
@@ -109,16 +117,19 @@ def search(train: DataFrame, classifier: str = LOGISTIC_REGRESSION, text_col: st
         evaluator = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction",
                                                       metricName="f1")
 
-        def score(task: tuple[int, int]) -> float:
-            j, fold = task
-            model = est.fit(feats.where(F.col("fold") != fold), maps[j])
+        keys = [_fit_key(est, m) for m in maps]
+        fits = dict(zip(keys, maps))  # candidates that give the same model share one fit
+
+        def score(task: tuple[tuple, int]) -> float:
+            key, fold = task
+            model = est.fit(feats.where(F.col("fold") != fold), fits[key])
             return evaluator.evaluate(model.transform(feats.where(F.col("fold") == fold)))
 
         # Spark's own cross-validation keeps only means, so the folds are scored here.
+        tasks = list(product(fits, range(num_folds)))
         with ThreadPool(parallelism) as pool:
-            scores = pool.map(inheritable_thread_target(feats.sparkSession)(score),
-                              list(product(range(len(maps)), range(num_folds))), chunksize=1)
-        fold_scores = [scores[at:at + num_folds] for at in range(0, len(scores), num_folds)]
+            scores = dict(zip(tasks, pool.map(inheritable_thread_target(feats.sparkSession)(score), tasks, chunksize=1)))
+        fold_scores = [[scores[key, fold] for fold in range(num_folds)] for key in keys]
         avg = [sum(folds) / num_folds for folds in fold_scores]
         best = max(range(len(maps)), key=lambda j: (avg[j], -j))
         stages = [FT.tokenizer(text_col), FT.stop_words_remover(), FT.hashing_tf(num_features=num_features),

@@ -118,3 +118,11 @@ def test_carriers_share_the_reports_model_and_holdout(spark, labelled, scratch,
 
 def _accuracy_of(rows):
     return [r.value for r in rows if r.metric == "accuracy"][0]
+
+
+def test_only_candidates_with_equal_models_share_a_fit(spark):
+    lr = C.logistic_regression()
+    plain = {C._fit_key(lr, m) for m in C.param_grid(lr)}
+    assert len(plain) == len(C.MAX_ITERS)
+    regularised = C.param_grid(lr, reg_params=(0.1,))
+    assert len({C._fit_key(lr, m) for m in regularised}) == len(regularised)
