@@ -194,6 +194,18 @@ def test_mixture_meets_its_targets(landed, spark, tmp_path):
     assert mixed[tokens == 0]["__sampled"].all() and 0.3 < mixed["__sampled"].mean() < 0.7
 
 
+def test_mixture_sample_has_its_target_shares(spark):
+    rows = [(i, words(20, i), "ab"[i % 7 == 0], f"s{i % 3 * (i % 2)}") for i in range(6000)]
+    mixed = mixing.mixture(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).toPandas()
+    expected, drawn = mixed["__tokens"] * mixed["__probability"], mixed["__tokens"] * mixed["__sampled"]
+    for name in ("__source", "__lang"):
+        target = mixed.groupby(name)["__tokens"].sum() ** mixing.FLATTEN
+        for part, error in ((expected, 1e-3), (drawn, 0.01)):
+            assert (part.groupby(mixed[name]).sum() / part.sum() - target / target.sum()).abs().max() < error
+    # Language b is the scarcest: all of it is drawn.
+    assert mixed["__sampled"][mixed["__lang"] == "b"].mean() > 0.99
+
+
 def test_archives_round_trip(spark, tmp_path):
     big = words(400, 1)
     rows = [(1, "http://a/ b", big), (2, None, big), (3, "u", "small"), (4, "u", "small"), (5, "u", None), (6, "é", "<p>é</p>" * 40_000), (None, None, big)]
