@@ -25,11 +25,17 @@ SCREENS = {"assign": r"(?i:passw|secret|token|api_?key)", "access": r"AKIA[A-Z0-
 CLASSES = {
     "entropy_hex": (r"[0-9A-F]{20,}", r"[A-F]", 2.9),
     "entropy_base64": (r"[A-Za-z0-9+/_=-]{20,}", r"[0-9].*[A-Z]|[A-Z].*[0-9]", 3.7),
+    # Without signs, as lower-case words joined by them are as varied as keys.
+    "entropy_lower": (r"(?<![A-Za-z0-9])[a-z0-9]{20,}+(?![A-Z])", r"[0-9].*[a-z]|[a-z].*[0-9]", 3.4),
 }
 WINDOW = 20
-#: Candidates that are no secrets: placeholders, words joined by signs, and ids in the form of UUIDs.
-ALLOWED = (r"(?i)example|placeholder|x{6}|0123456789", r"^[A-Za-z]+([_/=+-]+[A-Za-z]+)*[0-9]{0,4}$",
+#: Words that stand for a value. Between signs they are no part of a key beside them.
+STAND_INS = ("example", "placeholder", "0123456789")
+#: Candidates, and dense stretches of them, that are no secrets: placeholders, words joined by signs, and ids in the form of UUIDs.
+ALLOWED = (r"^[A-Za-z]+([_/=+-]+[A-Za-z]+)*[0-9]{0,4}$",
            r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$")
+#: The same for what only has to hold a match; it counts for a dense stretch alone.
+ALLOWED_INSIDE = rf"(?i){'|'.join(STAND_INS)}|x{{6}}"
 
 
 def _found(text: Column, pattern: str, group: int, least: int) -> Column:
@@ -79,6 +85,13 @@ def _dense(candidate: Column, threshold: float) -> Column:
         F.sequence(F.lit(0), F.size(chars) - 1), start, lambda state, i: step(chars, state, i))["spans"]), 0)
 
 
+def _without_stand_ins(candidate: Column) -> Column:
+    """The candidate with signs in place of each stand-in between signs; places stay the same."""
+    for word in STAND_INS:
+        candidate = F.regexp_replace(candidate, F.lit(rf"(?i)(?<![A-Za-z0-9]){word}(?![A-Za-z0-9])"), F.lit("-" * len(word)))
+    return candidate
+
+
 def _named(spans: Column, order: int, kind: str) -> Column:
     return F.transform(spans, lambda s: F.struct(s["start"].alias("start"), F.lit(order).alias("order"),
                                                  s["end"].alias("end"), F.lit(kind).alias("kind")))
@@ -105,8 +118,14 @@ def dense_secrets(text: str | Column, known: str | Column) -> Column:
         candidates = F.filter(_found(text, pattern, 0, WINDOW), lambda c: F.regexp_like(c["content"], F.lit(must))
                               & ~F.regexp_like(c["content"], F.lit(allowed))
                               & ~F.exists(known, lambda k: (k["start"] <= c["start"]) & (k["end"] >= c["end"])))
-        spans = F.flatten(F.transform(candidates, lambda c: F.transform(_dense(c["content"], threshold), lambda s: F.struct(
-            (c["start"] + s["start"]).alias("start"), (c["start"] + s["end"]).alias("end")))))
+        candidates = F.transform(candidates, lambda c: F.struct(c["start"].alias("start"), _without_stand_ins(c["content"]).alias("content")))
+
+        def secret(c: Column, s: Column) -> Column:
+            return ~F.regexp_like(F.substring(c["content"], s["start"] + 1, s["end"] - s["start"]), F.lit(f"{allowed}|{ALLOWED_INSIDE}"))
+
+        spans = F.flatten(F.transform(candidates, lambda c: F.transform(
+            F.filter(_dense(c["content"], threshold), lambda s: secret(c, s)),
+            lambda s: F.struct((c["start"] + s["start"]).alias("start"), (c["start"] + s["end"]).alias("end")))))
         return F.when(F.regexp_like(text, F.lit(pattern)), _named(spans, order, kind)).otherwise(none)
 
     return F.array_sort(F.concat(*(of(kind, len(FORMS) + i) for i, kind in enumerate(CLASSES))))

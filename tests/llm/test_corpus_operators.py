@@ -153,6 +153,19 @@ def test_secrets(spark):
     assert rows[6].d == f"entropy_base64:0:{len(texts[6])}"
 
 
+def test_secrets_in_lower_case_and_beside_stand_ins(spark):
+    # Made-up credentials.
+    lower, dense = "q7rz0lmx2vkp9tnb4cwd8yse", "q7Rz0LmX2vKp9TnB4cWd8YsE"
+    texts = [f"see {lower} here", f"example/{dense}", f"{dense}_placeholder", f"EXAMPLE={lower}", f"{dense[:12]}EXAMPLE{dense[12:]}",
+             "internationalization2024 or some-long-words-2024-joined"]
+    found = [r.d for r in spark.createDataFrame(list(enumerate(texts)), "i int, text string").select(
+        "i", secrets.span_list(secrets.dense_secrets("text", secrets.known_secrets("text"))).alias("d")).orderBy("i").collect()]
+    for text, spans, key in zip(texts, found, (lower, dense, dense, lower)):
+        places = [tuple(map(int, x.split(":")[1:])) for x in spans.split(",") if x]
+        assert any(a <= text.index(key) and b >= text.index(key) + len(key) for a, b in places), text
+    assert found[4:] == ["", ""]
+
+
 def test_sliding_entropy_equals_counting_each_window(spark):
     text = "".join(random.Random(5).choices("aaaabcdeF0123456789", k=90))
     hot = [i for i in range(len(text) - 19)
