@@ -18,6 +18,9 @@ BUCKETS = 256
 #: Distances of a triplet's second and third byte from its first. Wide triplets
 #: tell documents apart whose language shares its syllables.
 TRIPLETS = ((4, 9), (5, 11))
+#: Follows each text, so that every byte of it begins a triplet and the last ones
+#: count with their place. UTF-8 has none of these bytes.
+END = bytes(range(0xF5, 0x100))
 #: Steps of the length code for each doubling of the length, and the most steps that count.
 LENGTH_STEPS, LENGTH_DIFFERENCE = 8, 32
 
@@ -26,18 +29,19 @@ _U = np.uint32
 
 def digest(text: str | None) -> str:
     """Fingerprint of a whole text: length code, then two bits for each bucket, in hexadecimal."""
-    data = np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8).astype(_U)
+    data = np.frombuffer((text or "").encode("utf-8", "surrogatepass") + END, np.uint8).astype(_U)
+    size = len(data) - len(END)
     counts = np.zeros(BUCKETS, np.int64)
     for seed, (second, third) in enumerate(TRIPLETS, 1):
-        for at in range(0, len(data) - third, PIECE):
-            n = min(PIECE, len(data) - third - at)
+        for at in range(0, size, PIECE):
+            n = min(PIECE, size - at)
             h = data[at:at + n] | data[at + second:at + second + n] << _U(8) | data[at + third:at + third + n] << _U(16)
             h = (h + _U(seed << 24)) * _U(0x9E3779B1)
             h = (h ^ h >> _U(15)) * _U(0x2C1B3C6D)
             counts += np.bincount(h >> _U(24), minlength=BUCKETS)
     quartiles = np.sort(counts)[[BUCKETS // 4 - 1, BUCKETS // 2 - 1, 3 * BUCKETS // 4 - 1]]
     codes = (counts[:, None] > quartiles).sum(1).astype(np.uint8).reshape(-1, 4)
-    length = min(255, round(LENGTH_STEPS * np.log2(1 + len(data))))
+    length = min(255, round(LENGTH_STEPS * np.log2(1 + size)))
     return bytes([length, *(codes << np.array([6, 4, 2, 0], np.uint8)).sum(1, dtype=np.uint8)]).hex()
 
 
@@ -55,8 +59,10 @@ def _likenesses(left: pd.Series, right: pd.Series) -> pd.Series:
     result = pd.Series(np.nan, left.index)
     if known.any():
         (long, ours), (wide, theirs) = _codes(left[known]), _codes(right[known])
-        apart = np.abs(ours - theirs).sum(1) + np.minimum(np.abs(long - wide), LENGTH_DIFFERENCE)
-        # Quartiles of unrelated texts are 1.25 apart on average.
+        # Unrelated texts are as far apart as chance has it: 1.25 a bucket, but less for short texts, which fill few buckets.
+        above, over = (np.stack([(x > q).mean(1) for q in range(3)]) for x in (ours, theirs))
+        chance = BUCKETS * (above * (1 - over) + over * (1 - above)).sum(0)
+        apart = np.abs(ours - theirs).sum(1) * 1.25 * BUCKETS / np.maximum(chance, 1) + np.minimum(np.abs(long - wide), LENGTH_DIFFERENCE)
         result[known] = np.maximum(0, 1 - apart / (1.25 * BUCKETS + LENGTH_DIFFERENCE))
     return result
 

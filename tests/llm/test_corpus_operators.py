@@ -10,6 +10,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -126,6 +127,13 @@ def test_fingerprints_follow_edits(spark):
         assert row.same == 1 and row.near > row.far >= 0 and row.n == fingerprints.digest("")
 
 
+def test_fingerprints_tell_short_texts_apart():
+    pairs = [("ab", "ba"), ("yes", "no!"), ("one two", "two one"), ("aaaabbbbb", "aaaaabbbb"), ("0123456789", "0113456789"), ("a", "b")]
+    left, right = (fingerprints._digests(pd.Series(x)) for x in zip(*pairs))
+    assert (left != right).all() and (fingerprints._likenesses(left, right) < 0.9).all()
+    assert fingerprints._likenesses(left, right)[1] < 0.5 and (fingerprints._likenesses(left, left) == 1).all()
+
+
 def test_pieces_equal_the_library(landed):
     path = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")
     if not os.path.exists(path):
