@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodlens.llm import copies, language, mixing, pieces, quality, secrets, similar, warc
+from moodlens.llm import backoff, clusters, copies, language, mixing, pieces, quality, secrets, similar, warc
 from moodlens.llm.tables import saved
 from moodlens.session import fresh_location
 
@@ -90,6 +90,17 @@ def page_archives(spark: SparkSession, sf_dir: str) -> DataFrame:
     return warc.read_archives(archives).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
+def vector_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The cluster of every embedding of 64 finite components."""
+    return clusters.find_clusters(spark.read.parquet(f"{sf_dir}/embeddings.parquet"))
+
+
+def document_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely every document is under a language model of six sevenths of them."""
+    scored = backoff.score_texts(documents(spark, sf_dir), fold(7) != 2)
+    return scored.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The class of near duplicates of every document."""
     return similar.find_similar(documents(spark, sf_dir)).drop("spot")
