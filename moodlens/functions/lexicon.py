@@ -10,6 +10,8 @@ streams. Lexicons too large for a literal are scored with a join instead
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,6 +45,22 @@ def lexicon_map(lexicon: DataFrame, token_col: str = "token", weight_col: str =
     return F.map_from_arrays(keys, values)
 
 
+def language_maps(lexicon: DataFrame, max_entries: int | None = MAX_MAP_ENTRIES) -> Column:
+    """A ``map<string,map<string,int>>`` literal: the words of each language with their weights.
+
+    ``lexicon`` has ``lang``, ``token`` and ``weight``; rows equal in the first
+    two are copies and count once.
+    """
+    entries = lexicon.where("lang is not null and token is not null").groupBy("lang", "token").agg(F.min("weight").cast("int").alias("weight"))
+    rows = entries.limit((max_entries or 2**31 - 2) + 1).collect()
+    if max_entries is not None and len(rows) > max_entries:
+        raise LexiconTooLarge(f"lexicon has more than {max_entries} entries")
+    by_lang: dict[str, dict[str, int]] = {}
+    for r in rows:
+        by_lang.setdefault(r["lang"], {})[r["token"]] = r["weight"]
+    return F.from_json(F.lit(json.dumps(by_lang)), "map<string,map<string,int>>")
+
+
 def lexicon_score(token_array: Column, weights: Column) -> Column:
     """Sum of the weights of every token occurrence; unknown tokens weigh 0."""
     return F.aggregate(token_array, F.lit(0),

@@ -21,6 +21,7 @@ from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import IndexToString, StringIndexer, StringIndexerModel
 from pyspark.ml.tuning import ParamGridBuilder
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,14 +82,6 @@ def _readable(estimator, param_map: dict) -> dict:
     return {p.name: v for p, v in param_map.items()}
 
 
-def _fit_key(estimator, param_map: dict) -> tuple:
-    """What a candidate's fit depends on: without regularisation, its elastic-net mixing changes nothing."""
-    params = _readable(estimator, param_map)
-    if not params.get("regParam"):
-        params.pop("elasticNetParam", None)
-    return tuple(sorted(params.items()))
-
-
 def search(train: DataFrame, classifier: str = LOGISTIC_REGRESSION, text_col: str = "text",
            label_col: str = "airline_sentiment", key_col: str = "post_id", index_labels: bool = True,
            num_features: int = FT.NUM_FEATURES, num_folds: int = 3, parallelism: int = 4,
@@ -117,19 +110,16 @@ def search(train: DataFrame, classifier: str = LOGISTIC_REGRESSION, text_col: st
         evaluator = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction",
                                                       metricName="f1")
 
-        keys = [_fit_key(est, m) for m in maps]
-        fits = dict(zip(keys, maps))  # candidates that give the same model share one fit
-
-        def score(task: tuple[tuple, int]) -> float:
-            key, fold = task
-            model = est.fit(feats.where(F.col("fold") != fold), fits[key])
+        def score(task: tuple[int, int]) -> float:
+            candidate, fold = task
+            model = est.fit(feats.where(F.col("fold") != fold), maps[candidate])
             return evaluator.evaluate(model.transform(feats.where(F.col("fold") == fold)))
 
         # Spark's own cross-validation keeps only means, so the folds are scored here.
-        tasks = list(product(fits, range(num_folds)))
+        tasks = list(product(range(len(maps)), range(num_folds)))
         with ThreadPool(parallelism) as pool:
             scores = dict(zip(tasks, pool.map(inheritable_thread_target(feats.sparkSession)(score), tasks, chunksize=1)))
-        fold_scores = [[scores[key, fold] for fold in range(num_folds)] for key in keys]
+        fold_scores = [[scores[j, fold] for fold in range(num_folds)] for j in range(len(maps))]
         avg = [sum(folds) / num_folds for folds in fold_scores]
         best = max(range(len(maps)), key=lambda j: (avg[j], -j))
         stages = [FT.tokenizer(text_col), FT.stop_words_remover(), FT.hashing_tf(num_features=num_features),
@@ -183,3 +173,28 @@ def save_model(model: PipelineModel, path: str) -> str:
 
 def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
+
+
+def put_in_service(spark: SparkSession, store: str, path: str) -> None:
+    """Name the saved model at ``path`` as the one that scores from now on.
+
+    Each switch writes a new version of the name, and readers take the newest
+    whole one, so a switch that breaks off leaves the model before in service.
+    """
+    versions = _services(spark, store)
+    last = versions.agg(F.max("version")).first()[0] if versions is not None else 0
+    spark.createDataFrame([(path,)], "path string").coalesce(1).write.parquet(f"{store}/in-service/version={last + 1}")
+
+
+def _services(spark: SparkSession, store: str) -> DataFrame | None:
+    try:
+        found = spark.read.schema("path string, version int").parquet(f"{store}/in-service")
+    except AnalysisException:  # nothing has been put in service yet
+        return None
+    return None if found.isEmpty() else found
+
+
+def path_in_service(spark: SparkSession, store: str) -> str | None:
+    """Where the model that scores now is saved, or None before the first :func:`put_in_service`."""
+    versions = _services(spark, store)
+    return versions.orderBy(F.desc("version")).first()["path"] if versions is not None else None

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodlens.llm.tables import saved
+from moodlens.session import saved
 
 
 def components(edges: DataFrame) -> DataFrame:

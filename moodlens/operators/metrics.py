@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -197,6 +198,39 @@ def grouped_summary(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
                     .alias("weighted_f1"))
 
 
+def _resampled(draws: np.ndarray, label: np.ndarray, prediction: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """Accuracy and weighted F1 of each row of class counts."""
+    actual, predicted = (x[:, None] == classes for x in (label, prediction))
+    hits = draws @ (actual & predicted)
+    support, both = draws @ actual, draws @ actual + draws @ predicted
+    f1 = np.divide(2 * hits, both, out=np.zeros(both.shape), where=both > 0)
+    n = draws.sum(1)
+    return np.stack([draws @ (label == prediction) / n, (f1 * support).sum(1) / n], axis=1)
+
+
+def metric_intervals(counts: DataFrame, resamples: int = 4000, level: float = 0.95, seed: int = 23) -> DataFrame:
+    """``metric, value, lower, upper``: accuracy and weighted F1 with the middle ``level`` of their values over random resamples.
+
+    Drawing N rows with replacement draws the class counts of :func:`class_counts`
+    from a multinomial distribution, so the resamples need only the counted
+    pairs of classes, in their sorted order, and not the rows. No rows give nulls.
+    """
+    schema = "metric string, value double, lower double, upper double"
+    spark = counts.sparkSession
+    cells = counts.orderBy("label", "prediction").toPandas()  # one row for each pair of classes
+    names = ("accuracy", "weighted_f1")
+    n, label, prediction = (cells[c].to_numpy() for c in ("n", "label", "prediction"))
+    if not n.sum():
+        return spark.createDataFrame([(name, None, None, None) for name in names], schema)
+    classes = np.unique(label[~np.isnan(label)])
+    draw, block = np.random.default_rng(seed), max(1, 4_000_000 // len(n))
+    found = [_resampled(draw.multinomial(n.sum(), n / n.sum(), min(block, resamples - at)), label, prediction, classes)
+             for at in range(0, resamples, block)]
+    low, high = np.clip(np.quantile(np.concatenate(found), [(1 - level) / 2, (1 + level) / 2], axis=0), 0, 1)
+    value = np.minimum(_resampled(n[None], label, prediction, classes)[0], 1)
+    return spark.createDataFrame([(name, *map(float, x)) for name, *x in zip(names, value, low, high)], schema)
+
+
 def project_predictions(scored: DataFrame, text_col: str = "text",
                         label_name_col: str = "airline_sentiment") -> DataFrame:
     """``text, label name, label, prediction`` of a scored table, label and

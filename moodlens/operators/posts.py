@@ -13,6 +13,12 @@ POST_COLUMNS = ("post_id", "user_id", "created_at", "ingested_at", "lang", "sour
                 "text", "hashtags", "reply_to_post_id")
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """``rows`` of a table, dealt out to all cores if its files give fewer tasks than there are cores."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if not rows.isStreaming and rows.rdd.getNumPartitions() < cores else rows
+
+
 def earliest_delivery(posts: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per ``post_id``: the delivery with the least ``ingested_at``.
 

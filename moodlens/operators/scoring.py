@@ -16,8 +16,12 @@ from pyspark.sql import functions as F
 
 from moodlens.functions import text as T
 from moodlens.functions.labels import score_class, sentiment_label
-from moodlens.functions.lexicon import LexiconTooLarge, lexicon_map, lexicon_score
-from moodlens.operators.posts import earliest_delivery, require_text, split_sentences
+from moodlens.functions.lexicon import MAX_MAP_ENTRIES, LexiconTooLarge, language_maps, lexicon_map, lexicon_score
+from moodlens.operators.posts import earliest_delivery, require_text, split_sentences, spread
+
+# Words that double the weight of the next one, and words that turn the sign of the next three (beside those in n't).
+EMPHASIS = ("very", "really", "so", "too")
+NEGATORS = ("not", "no", "never")
 
 
 class LexiconScorer:
@@ -126,17 +130,68 @@ def labelled_posts(posts: DataFrame, lexicon: DataFrame, columns: Sequence[str]
     return scored.select("post_id", *carried, "sentence", "sentiment_class", "sentiment")
 
 
-def post_labels(posts: DataFrame, lexicon: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
-    """``post_id``, ``columns``, ``sentiment_class`` and ``sentiment`` of each post with a valid text.
+def multilingual_scores(valid_posts: DataFrame, lexicon: DataFrame, max_entries: int = MAX_MAP_ENTRIES) -> DataFrame:
+    """Posts labelled by their longest sentence, with the word weights of their own language.
+
+    ``valid_posts`` has one row per post with ``post_id``, ``lang`` and ``text``,
+    and ``lexicon`` has ``lang``, ``token`` and ``weight``. A post whose language
+    is null or has no entries gets a null score and class, and NO_IDEA. A
+    lexicon beyond ``max_entries`` is joined instead of being part of the plan.
+    """
+    posts = with_longest_sentence(valid_posts, None).select("post_id", "lang", "sentence")
+    try:
+        weights = F.try_element_at(language_maps(lexicon, max_entries), F.col("lang"))
+        scored = posts.withColumn("score", F.when(weights.isNotNull(), lexicon_score(T.tokens("sentence"), weights)))
+    except LexiconTooLarge:
+        entries = lexicon.where("lang is not null and token is not null").groupBy("lang", "token").agg(F.min("weight").alias("weight"))
+        tokens = posts.select("post_id", "lang", F.explode(T.tokens("sentence")).alias("token"))
+        sums = tokens.join(entries, ["lang", "token"]).groupBy("post_id").agg(F.sum("weight").cast("int").alias("sum"))
+        known = entries.select("lang").distinct().withColumn("known", F.lit(0))
+        scored = posts.join(known, "lang", "left").join(sums, "post_id", "left").withColumn(
+            "score", F.when(F.col("known").isNotNull(), F.coalesce("sum", "known")))
+    classes = scored.withColumn("sentiment_class", F.when(F.col("score").isNotNull(), score_class("score")))
+    return classes.select("post_id", "lang", "sentence", "score", "sentiment_class", sentiment_label("sentiment_class").alias("sentiment"))
+
+
+def context_classes(rated: DataFrame, lexicon: DataFrame, text_col: str = "text") -> DataFrame:
+    """``rated`` with ``plain_class`` and ``context_class`` of each text, taken as one sentence.
+
+    In context, a word directly after one of ``EMPHASIS`` weighs double, and an
+    odd number of negators among the three words before it turns its sign.
+    """
+    scorer = LexiconScorer(lexicon)
+    weights = scorer.weights if scorer.weights is not None else lexicon_map(scorer.lexicon, max_entries=None)
+    tokens = F.col("_tokens")
+
+    def adjusted(token: Column, at: Column) -> Column:
+        near = F.slice(tokens, F.greatest(at - 2, F.lit(1)), F.least(at, F.lit(3)))
+        negations = F.size(F.filter(near, lambda w: w.isin(*NEGATORS) | w.endswith("n't")))
+        double = F.when((at > 0) & F.coalesce(F.get(tokens, at - 1).isin(*EMPHASIS), F.lit(False)), 2).otherwise(1)
+        return F.coalesce(F.try_element_at(weights, token), F.lit(0)) * double * F.when(negations % 2 == 1, -1).otherwise(1)
+
+    total = F.aggregate(F.transform(tokens, adjusted), F.lit(0), lambda a, x: a + x)
+    scored = rated.withColumn("_tokens", T.tokens(text_col)).withColumns({"_plain": lexicon_score(tokens, weights), "_context": total})
+    return scored.withColumns({"plain_class": score_class("_plain"), "context_class": score_class("_context")}).drop("_tokens", "_plain", "_context")
+
+
+def post_classes(posts: DataFrame, lexicon: DataFrame, columns: Sequence[str] = (), **extra: Column) -> DataFrame:
+    """``post_id``, ``columns`` and ``sentiment_class`` of every post; the class is null if its text cannot be scored.
 
     For reports that show no text. Every delivery is scored where it is read,
     and only ids, times and the class go through the shuffle that picks the
     earliest delivery, in a hash aggregation. Scoring the few repeated
-    deliveries costs less than moving and sorting all texts.
+    deliveries costs less than moving and sorting all texts. ``extra`` columns
+    are computed from each delivery.
     """
     carried = [c for c in columns if c not in ("post_id", "text")]
-    rows = posts.select("post_id", "ingested_at", "text", *carried)
-    scored = with_longest_sentence(rows, LexiconScorer(lexicon)).withColumn("_valid", T.text_error("text").isNull())
+    rows = spread(posts.select("post_id", "ingested_at", "text", *carried))
+    scored = with_longest_sentence(rows, LexiconScorer(lexicon)).withColumns(
+        {"sentiment_class": F.when(T.text_error("text").isNull(), F.col("sentiment_class")), **extra})
     arrived = F.coalesce("ingested_at", F.lit("0001-01-01").cast("timestamp"))
-    first = scored.groupBy("post_id").agg(*(F.min_by(c, arrived).alias(c) for c in (*carried, "sentiment_class", "_valid")))
-    return first.where("_valid").select("post_id", *carried, "sentiment_class", sentiment_label("sentiment_class").alias("sentiment"))
+    return scored.groupBy("post_id").agg(*(F.min_by(c, arrived).alias(c) for c in (*carried, "sentiment_class", *extra)))
+
+
+def post_labels(posts: DataFrame, lexicon: DataFrame, columns: Sequence[str] = (), **extra: Column) -> DataFrame:
+    """:func:`post_classes` of the posts with a valid text, and their ``sentiment``."""
+    classes = post_classes(posts, lexicon, columns, **extra)
+    return classes.where("sentiment_class is not null").withColumn("sentiment", sentiment_label("sentiment_class"))

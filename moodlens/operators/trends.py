@@ -80,6 +80,29 @@ def term_sentiment(labelled: DataFrame) -> DataFrame:
     return per.withColumn("share", F.col("n_posts") / F.sum("n_posts").over(Window.partitionBy("term")))
 
 
+def negative_spikes(labelled: DataFrame, hours: int = 24, deviations: float = 3.0) -> DataFrame:
+    """Hours in which a term draws many more negative posts than in the ``hours`` before.
+
+    ``labelled`` has one row per post, with ``created_at``, ``sentiment_class``
+    and ``matched_terms``. Returns ``term, hour, n_posts, n_negative, expected,
+    spike`` for every term and UTC hour with posts of the term. Hours without
+    any count as 0 in ``expected``, the hourly mean of the hours before; the
+    first ``hours`` of the whole feed have too little before them and are left
+    out. Posts are counted by term and hour first, so windows see hours only.
+    """
+    hour = (F.unix_seconds(utc_hour("created_at")) / 3600).cast("long")
+    counts = (labelled.select(hour.alias("h"), _is_negative().alias("negative"), F.explode_outer("matched_terms").alias("term"))
+              .groupBy("term", "h").agg(F.count(F.lit(1)).alias("n_posts"), F.count_if("negative").alias("n_negative")))
+    before = Window.partitionBy("term").orderBy("h").rangeBetween(-hours, -1)
+    expected = F.coalesce(F.sum("n_negative").over(before), F.lit(0)) / hours
+    # Posts without a term count for the feed's first hour alone.
+    rows = counts.withColumns({"first": F.min("h").over(Window.partitionBy()), "expected": expected}).where("term is not null")
+    spread = F.sqrt(F.greatest("expected", F.lit(1.0)))
+    return rows.where(F.col("h") - F.col("first") >= hours).select(
+        "term", F.timestamp_seconds(F.col("h") * 3600).alias("hour"), "n_posts", "n_negative", "expected",
+        (F.col("n_negative") > F.col("expected") + deviations * spread).alias("spike"))
+
+
 def reply_flow(labelled: DataFrame) -> DataFrame:
     """Replies per (parent label, reply label), parents and replies both labelled.
 

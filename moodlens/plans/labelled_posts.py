@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodlens.operators import features as FT
+from moodlens.operators import topics as TP
+from moodlens.session import fresh_location, saved
 from moodlens.sources.tables import read_table
 
 LABEL_COL = "airline_sentiment"
@@ -58,6 +60,21 @@ def remove_stop_words(spark: SparkSession, folder: str) -> DataFrame:
     return FT.remove_stop_words(FT.tokenize(filter_not_null(spark, folder))).select("post_id", "filtered")
 
 
+def complaint_topics(spark: SparkSession, folder: str, topics: int = TP.TOPICS, table_path: str | None = None) -> DataFrame:
+    """Themes of the negative posts: ``topic, words, n_posts, share``.
+
+    Copies of a post count once. The theme of every post is written to
+    ``table_path`` (``post_id, carrier, negative_reason, topic, weight``), under
+    the checkpoint root unless given. Topic -1 holds posts without a frequent word.
+    """
+    negative = read_table(spark, folder, "airline_posts").where(F.col(LABEL_COL) == "negative").dropDuplicates(["post_id"])
+    posts = saved(TP.topic_words(negative.select("post_id", "carrier", "negative_reason", "text")), "complaint-words")
+    model = TP.fit_topics(posts, topics)
+    table_path = table_path or fresh_location(spark, "complaint-topics")
+    TP.assign_topics(posts, model).select("post_id", "carrier", "negative_reason", "topic", "weight").write.parquet(table_path)
+    return TP.topic_summary(spark.read.parquet(table_path), model)
+
+
 def hashing_tf(spark: SparkSession, folder: str) -> DataFrame:
     """``post_id, bucket, tf``: hashed term counts in long form, one row per non-empty bucket.
 

@@ -158,6 +158,31 @@ def posts_backfill_scoring(spark: SparkSession, folder: str, table_path: str | N
                        "matched_terms", "date")
 
 
+def multilingual_post_scoring(spark: SparkSession, folder: str) -> DataFrame:
+    """Every valid post labelled with the word weights of its own language."""
+    return S.multilingual_scores(valid_posts(spark, folder, ("lang", "text")), read_table(spark, folder, "lang_lexicon"))
+
+
+def context_sentence_scoring(spark: SparkSession, folder: str, report_path: str | None = None) -> DataFrame:
+    """``rating_id, sentiment_class, plain_class, context_class`` of every rating.
+
+    Writes how often either class equals a rating from 0 to 4 to
+    ``report_path``, under the checkpoint root unless given.
+    """
+    from moodlens.session import fresh_location
+
+    scored = S.context_classes(read_table(spark, folder, "rated_sentences"), read_table(spark, folder, "lexicon"))
+    context_accuracy(scored).write.json(report_path or fresh_location(spark, "context-accuracy"))
+    return scored.select("rating_id", F.col("sentiment_class").cast("int").alias("sentiment_class"), "plain_class", "context_class")
+
+
+def context_accuracy(scored: DataFrame) -> DataFrame:
+    """``n_rated, plain_accuracy, context_accuracy`` over ratings from 0 to 4."""
+    return scored.where(F.col("sentiment_class").between(0, 4)).agg(
+        F.count(F.lit(1)).alias("n_rated"), *(F.avg((F.col(f"{c}_class") == F.col("sentiment_class")).cast("double")).alias(f"{c}_accuracy")
+                                              for c in ("plain", "context")))
+
+
 def sentiment_label_of_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """``rating_id, sentiment_class, label`` for every crowd rating."""
     rated = read_table(spark, folder, "rated_sentences")

@@ -14,6 +14,7 @@ from moodlens.functions import text as T
 from moodlens.operators import keywords as K
 from moodlens.operators import posts as P
 from moodlens.operators import scoring as S
+from moodlens.operators import threads as TH
 from moodlens.operators import trends as TR
 from moodlens.plans.post_scoring import labelled_posts
 from moodlens.sources.tables import read_table
@@ -115,5 +116,24 @@ def heavy_hitter_terms(spark: SparkSession, folder: str, k: int = 100) -> DataFr
     return TR.frequent_tokens(tokens, k)
 
 
+def thread_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the mood of every reply thread starts, ends and averages."""
+    return TH.thread_sentiment(read_table(spark, folder, "posts"), read_table(spark, folder, "lexicon"))
+
+
+def unanswered_complaints(spark: SparkSession, folder: str, wait_hours: int = 24) -> DataFrame:
+    """Work list for customer care: negative posts about tracked terms that nobody else answered in time."""
+    terms = K.active_terms(read_table(spark, folder, "track_terms"))
+    return TH.unanswered_complaints(read_table(spark, folder, "posts"), terms, read_table(spark, folder, "lexicon"), wait_hours)
+
+
+def negative_spike_detection(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours in which a tracked term draws far more negative posts than in the day before."""
+    terms = K.active_terms(read_table(spark, folder, "track_terms"))
+    labelled = S.post_labels(read_table(spark, folder, "posts"), read_table(spark, folder, "lexicon"), ["created_at"],
+                             matched_terms=K.matched_terms("text", terms))
+    return TR.negative_spikes(labelled)
+
+
 def delivery_lag_profile(spark: SparkSession, folder: str) -> DataFrame:
     return TR.delivery_lag(read_table(spark, folder, "posts"))

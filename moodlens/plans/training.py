@@ -10,6 +10,7 @@ Only fitted models and class-sized tables reach the driver.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -29,6 +30,8 @@ from moodlens.sources.tables import read_table
 
 # Posts created before this instant train the time-split Naive Bayes model.
 NB_CUTOFF = "2026-03-13T00:00:00Z"
+# Rows before the first instant train the model in service, those before the second its challenger.
+REFRESH_FROM, REFRESH_UNTIL = "2026-03-09T00:00:00Z", "2026-03-13T00:00:00Z"
 # Threads fitting candidates of a search at the same time.
 SEARCH_PARALLELISM = 4
 
@@ -194,6 +197,51 @@ def compare_models(spark: SparkSession, folder: str) -> DataFrame:
     return both.withColumn("chosen", rank == 1)
 
 
+def label_scores(model: PipelineModel, rows: DataFrame) -> tuple[int, float | None, float | None]:
+    """Number of ``rows``, accuracy and weighted F1 by label names; a label that training lacked is always missed."""
+    names = sorted({r[0] for r in rows.select(LABEL_COL).distinct().collect()} | {*model.stages[-1].getLabels()})
+    places = F.array(*[F.lit(x) for x in names])
+    pairs = model.transform(rows).select(F.array_position(places, F.col(LABEL_COL)).alias("label"),
+                                         F.array_position(places, F.col("predicted_label")).alias("prediction"))
+    counts = materialize(M.class_counts(pairs))
+    return (0, None, None) if counts.isEmpty() else tuple(M.grouped_summary(counts, []).first())
+
+
+def refresh_model(spark: SparkSession, rows: DataFrame, incumbent_until: str = REFRESH_FROM, challenger_until: str = REFRESH_UNTIL,
+                  store: str | None = None, num_features: int = FT.NUM_FEATURES) -> DataFrame:
+    """Train a challenger on newer rows, and put it in service only if it beats the incumbent.
+
+    The incumbent learns from rows created before ``incumbent_until`` and the
+    challenger from those before ``challenger_until`` (UTC). Both are saved
+    under ``store``, reloaded, and score the rows from then on. The incumbent
+    is in service before the challenger exists, and stays on a tie or without
+    rows to score. :func:`classify.path_in_service` names the model to score with.
+
+    Returns ``model, n_train, n_scored, accuracy, weighted_f1, in_service``.
+    """
+    store = store or fresh_location(spark, "model-store")
+    until = {"incumbent": incumbent_until, "challenger": challenger_until}
+    later = rows.where(F.col("created_at") >= F.lit(challenger_until).cast("timestamp"))
+    found, run = [], uuid.uuid4().hex[:8]
+    for name, end in until.items():
+        train = rows.where(F.col("created_at") < F.lit(end).cast("timestamp"))
+        path = f"{store}/{name}-{run}"
+        C.save_model(C.search(train, parallelism=SEARCH_PARALLELISM, num_features=num_features).scoring_model, path)
+        if name == "incumbent":
+            C.put_in_service(spark, store, path)
+        found.append((name, train.count(), *label_scores(C.load_model(path), later)))
+    better = found[1][2] > 0 and found[1][3] > found[0][3]
+    if better:
+        C.put_in_service(spark, store, path)
+    return spark.createDataFrame([(*row, (row[0] == "challenger") == better) for row in found],
+                                 "model string, n_train long, n_scored long, accuracy double, weighted_f1 double, in_service boolean")
+
+
+def model_refresh(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Retrain the text classifier on newer labelled posts, and switch to it only if it is more accurate."""
+    return refresh_model(spark, labelled_rows(spark, folder), store=store)
+
+
 def report_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The rows that :func:`run_training_job` reads from the table's CSV form,
     where an empty text is a missing one."""

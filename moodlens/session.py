@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "moodlens",
@@ -58,6 +58,18 @@ def fresh_location(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def saved(frame: DataFrame, name: str) -> DataFrame:
+    """Write ``frame`` as Parquet under the checkpoint root and read it back.
+
+    Several later steps can read the result without computing it again, and a
+    lost executor costs no more than another read.
+    """
+    spark = frame.sparkSession
+    path = fresh_location(spark, name)
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 def materialize(df):
     """Write ``df`` under the checkpoint root and return a frame that reads it back.
 

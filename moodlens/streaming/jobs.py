@@ -251,12 +251,12 @@ def sentiment_over_time(spark: SparkSession, folder: str, window: str = WINDOW)
     return spark.read.parquet(f"{base}/table")
 
 
-def late_window_drop(spark: SparkSession, folder: str, window: str = WINDOW,
-                     lateness: str = LATENESS) -> DataFrame:
-    """Hourly label counts in append mode: a window is emitted once the
-    watermark passes its end, and records later than ``lateness`` are dropped."""
-    events = MS.index_events(read_stream(spark, folder, "sentiment_messages")).withWatermark("ts", lateness)
-    return _run_file_stream(spark, "late-window-drop", window_counts(events, window),
+def closed_window_counts(spark: SparkSession, messages: DataFrame, window: str = WINDOW, lateness: str = LATENESS) -> DataFrame:
+    """Hourly label counts of a stream of result records, in append mode: a
+    window is published once the watermark passes its end, and records whose
+    window has been published by then are dropped."""
+    events = MS.index_events(messages).withWatermark("ts", lateness)
+    return _run_file_stream(spark, "closed-window-counts", window_counts(events, window),
                             "window_start timestamp, window_end timestamp, sentiment string, n bigint")
 
 

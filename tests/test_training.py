@@ -6,6 +6,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
 from moodlens.operators import classify as C
@@ -120,9 +121,10 @@ def _accuracy_of(rows):
     return [r.value for r in rows if r.metric == "accuracy"][0]
 
 
-def test_only_candidates_with_equal_models_share_a_fit(spark):
-    lr = C.logistic_regression()
-    plain = {C._fit_key(lr, m) for m in C.param_grid(lr)}
-    assert len(plain) == len(C.MAX_ITERS)
-    regularised = C.param_grid(lr, reg_params=(0.1,))
-    assert len({C._fit_key(lr, m) for m in regularised}) == len(regularised)
+def test_every_candidate_is_fitted_on_every_fold(labelled, monkeypatch):
+    fits = []
+    real = LogisticRegression.fit
+    monkeypatch.setattr(LogisticRegression, "fit", lambda self, data, params=None: fits.append(params) or real(self, data, params))
+    result = C.search(labelled, num_features=1 << 8)
+    assert len(result.candidates) == 6 and len(fits) == 6 * 3 + 1
+    assert fits[-1] == result.candidates[result.best_index]
