@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodlens.llm.tables import saved
+from moodlens.session import fresh_location, saved
 
 #: A turn is ``<turn ROLE>``, a newline, the text, and this mark.
 END = "</turn>\n"
@@ -46,33 +46,43 @@ def learned_texts(formatted: Column, spans: Column) -> Column:
 
 def best_branches(messages: DataFrame, branches: int) -> DataFrame:
     """``tree_id``, ``branch`` (its last message), ``rank``, ``message_id`` and ``turn`` of each chosen branch's messages."""
+    spark = messages.sparkSession
     link = messages.select("tree_id", "message_id", F.col("parent_id").alias("up"), "score")
     known = link.select("tree_id", F.col("message_id").alias("up"), F.lit(True).alias("known"))
     # A message whose parent is missing begins a branch, as the first message does.
     link = (link.join(known, ["tree_id", "up"], "left")
             .select("tree_id", "message_id", F.when(F.col("known"), F.col("up")).alias("up"), "score", F.lit(1).alias("turns")))
-    link = saved(link, "reply-links")
-    largest = link.groupBy("tree_id").count().agg(F.max("count")).first()[0] or 0
-    links = [link]
-    # links[k] leads 2^k messages up and sums what lies between.
-    while 2 ** (len(links) - 1) < largest and not links[-1].where("up is not null").isEmpty():
-        far = links[-1].select("tree_id", F.col("message_id").alias("up"), F.col("up").alias("farther"),
-                               F.col("score").alias("more"), F.col("turns").alias("before"))
-        links.append(saved(links[-1].join(far, ["tree_id", "up"], "left").select(
-            "tree_id", "message_id", F.col("farther").alias("up"),
-            (F.col("score") + F.coalesce("more", F.lit(0.0))).alias("score"),
-            (F.col("turns") + F.coalesce("before", F.lit(0))).alias("turns")), "reply-links"))
-    answered = link.where("up is not null").select("tree_id", F.col("up").alias("message_id"))
+    folder = fresh_location(spark, "reply-links")
+
+    def written(rows: DataFrame, step: int | str) -> DataFrame:
+        rows.write.parquet(f"{folder}/step={step}")
+        return read(step)
+
+    def read(step: int | str) -> DataFrame:
+        return spark.read.schema(link.schema).parquet(f"{folder}/step={step}")
+
+    # Step k leads 2^k messages up and sums what lies between, for messages that far from their beginning; nearer ones are finished.
+    steps = [written(link, 0).where("up is not null")]
+    largest = read(0).groupBy("tree_id").count().agg(F.max("count")).first()[0] or 0
+    while 2 ** (len(steps) - 1) < largest and not steps[-1].isEmpty():
+        far = steps[-1].unionByName(read("*").where("up is null")).select(
+            "tree_id", F.col("message_id").alias("up"), F.col("up").alias("farther"),
+            F.col("score").alias("more"), F.col("turns").alias("before"))
+        steps.append(written(steps[-1].join(far, ["tree_id", "up"]).select(
+            "tree_id", "message_id", F.col("farther").alias("up"), (F.col("score") + F.col("more")).alias("score"),
+            (F.col("turns") + F.col("before")).alias("turns")), len(steps)).where("up is not null"))
+    answered = steps[0].select("tree_id", F.col("up").alias("message_id"))
     # Messages that answer each other in a ring never reach a beginning.
-    ends = links[-1].where("up is null").join(answered, ["tree_id", "message_id"], "left_anti")
+    ends = read("*").where("up is null").join(answered, ["tree_id", "message_id"], "left_anti")
     order = Window.partitionBy("tree_id").orderBy(F.desc("score"), "message_id")
     chosen = (ends.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= branches)
               .select("tree_id", F.col("message_id").alias("branch"), "rank", "message_id", F.col("turns").alias("turn")))
-    for k, step in enumerate(links[:-1]):
+    chosen = saved(chosen, "branches")
+    for k, step in enumerate(steps[:-1]):
         above = (chosen.join(step.select("tree_id", "message_id", "up"), ["tree_id", "message_id"])
-                 .where("up is not null")
                  .select("tree_id", "branch", "rank", F.col("up").alias("message_id"), (F.col("turn") - 2 ** k).alias("turn")))
-        chosen = chosen.unionByName(above)
+        # Saved, so that a step's plan reads one table however long the branches are.
+        chosen = saved(chosen.unionByName(above), "branches")
     return chosen
 
 
