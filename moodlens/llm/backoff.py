@@ -24,7 +24,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodlens.llm.hashing import PIECE, mix, word_hashes
-from moodlens.llm.tables import locator, saved
+from moodlens.llm.tables import locator
+from moodlens.session import saved
 
 #: Larger counts are taken as they are.
 DISCOUNTED = 5

@@ -16,8 +16,8 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodlens.llm.tables import locator, saved, sized
-from moodlens.session import fresh_location
+from moodlens.llm.tables import locator, sized
+from moodlens.session import fresh_location, saved
 
 #: Files of digests that one micro-batch reads at most.
 FILES_PER_BATCH = 1000

@@ -15,7 +15,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodlens.llm.tables import saved, sized
+from moodlens.llm.tables import sized
+from moodlens.session import saved
 
 DIMENSIONS = ("source", "lang", "topic")
 #: Targets are the natural shares to this power: below 1, small groups gain and large ones lose.

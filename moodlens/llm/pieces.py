@@ -20,16 +20,18 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 #: The mark that stands for a space inside pieces.
 SPACE = "▁"
 #: Stands before a part when the library encodes it: a private character that no piece holds.
 GUARD = "\ue000"
-#: Parts after which a worker forgets those that it has not met lately. It holds twice as many at most, some 220 MB.
-REMEMBERED = 300_000
-#: Texts encoded together.
+#: Bytes of parts after which a worker forgets those that it has not met lately. It holds twice as much at most.
+REMEMBERED = 60_000_000
+#: What a remembered part takes beside its text and ids.
+PART_BYTES = 230
+#: Texts encoded, and handed on, together.
 BLOCK = 256
-RESULT = pa.struct({"ids": pa.list_(pa.int32()), "decoded": pa.string(), "merged": pa.bool_()})
 
 
 class Parts(dict):
@@ -40,7 +42,7 @@ class Parts(dict):
 
     def __init__(self, merge: Callable[[str], bytes], older: dict[str, bytes]):
         super().__init__()
-        self.merge, self.older, self.new = merge, older, []
+        self.merge, self.older, self.new, self.bytes = merge, older, [], 0
 
     def __missing__(self, part: str) -> bytes:
         ids = self.older.get(part)
@@ -48,6 +50,7 @@ class Parts(dict):
             self.new.append(part)
             ids = self.merge(part)
         self[part] = ids
+        self.bytes += PART_BYTES + len(part) + len(ids)
         return ids
 
 
@@ -116,7 +119,7 @@ class PieceEncoder:
 
     def encode(self, texts: list[str]) -> tuple[list[np.ndarray], list[bool]]:
         """Ids of each text, and whether the merges alone gave them."""
-        if len(self.known) > REMEMBERED:
+        if self.known.bytes > REMEMBERED:
             self.known.older = {}
             self.known = Parts(self.merge, self.known)
         cut = [self.cut.findall(SPACE * bool(x) + x.replace(" ", SPACE)) for x in texts]
@@ -138,29 +141,31 @@ def encoder(vocabulary: bytes) -> PieceEncoder:
     return PieceEncoder(vocabulary)
 
 
-def encoded(docs: DataFrame, vocabulary: str, text: str | Column = "text") -> Column:
-    """A column with ``ids``, the ``decoded`` text and ``merged`` for each text.
+def encoded(docs: DataFrame, vocabulary: str, text: str | Column = "text") -> DataFrame:
+    """``docs`` without ``text``'s column, and with ``ids``, the ``decoded`` text and ``merged`` for each text.
 
     ``vocabulary`` is the path of a sentencepiece model on the driver; its
     content goes to the workers. No begin or end ids are added. ``merged`` is
     false if the library had to correct the ids. Null counts as an empty text,
-    which has no ids.
+    which has no ids. Columns of ``docs`` with one of the new names are replaced.
     """
     with open(vocabulary, "rb") as file:
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
+    new = ["ids", "decoded", "merged"]
+    others = [c for c in docs.columns if c not in (text, *new)]
 
-    @F.arrow_udf("ids array<int>, decoded string, merged boolean")
-    def pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = encoder(shared.value)
         for batch in batches:
-            done = []
             for at in range(0, len(batch), BLOCK):
-                ids, merged = own.encode([x or "" for x in batch.slice(at, BLOCK).to_pylist()])
+                part = batch.slice(at, BLOCK)
+                ids, merged = own.encode(part.column(len(others)).to_pylist())
                 ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
                 decoded = own.library.decode([x.tolist() for x in ids])
-                done.append(pa.StructArray.from_arrays(
-                    [pa.ListArray.from_arrays(ends, np.concatenate(ids)), pa.array(decoded, pa.string()), pa.array(merged)],
-                    ["ids", "decoded", "merged"]))
-            yield pa.concat_arrays(done) if done else pa.array([], RESULT)
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns[:-1], pa.ListArray.from_arrays(ends, np.concatenate(ids)), pa.array(decoded, pa.string()), pa.array(merged)],
+                    [*others, *new])
 
-    return pieces(text)
+    rows = docs.select(*others, F.coalesce(text, F.lit("")).alias("text to encode"))
+    schema = StructType([*rows.schema.fields[:-1], *StructType.fromDDL("ids array<int>, decoded string, merged boolean").fields])
+    return rows.mapInArrow(pieces, schema)

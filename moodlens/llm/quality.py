@@ -13,10 +13,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodlens.llm.hashing import VISIBLE_BYTES, runs, word_edges, word_hashes
+from moodlens.llm.tables import each_text
 
 #: Hash buckets for the indicators.
 BUCKETS = 1 << 18
@@ -156,9 +158,9 @@ def quality_score(docs: DataFrame, model: QualityModel, text: str | Column = "te
     """A column with the probability that each text is good. Null counts as an empty text."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("double")
-    def scored(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("double")
+    def scored(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in texts:
-            yield pd.Series([score(shared.value, x) for x in batch], dtype=float)
+            yield pa.array([score(shared.value, x) for x in each_text(batch)], pa.float64())
 
     return scored(text)

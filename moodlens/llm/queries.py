@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodlens.llm import backoff, clusters, copies, language, mixing, pieces, quality, secrets, similar, warc
-from moodlens.llm.tables import saved
-from moodlens.session import fresh_location
+from moodlens.session import fresh_location, saved
 
 #: From this probability on, a document counts as good.
 GOOD_FROM = 0.3
@@ -54,11 +53,10 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def document_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Digests of every document's piece ids and of the text decoded from them."""
-    docs = documents(spark, sf_dir)
-    found = docs.select("doc_id", pieces.encoded(docs, piece_vocabulary()).alias("found"))
-    return found.select("doc_id", F.size("found.ids").cast("long").alias("n_tokens"),
-                        F.sha2(F.array_join(F.col("found.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-                        F.sha2("found.decoded", 256).alias("decoded_sha256"), "found.merged")
+    found = pieces.encoded(documents(spark, sf_dir).select("doc_id", "text"), piece_vocabulary())
+    return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"), "merged")
 
 
 def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -15,12 +15,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodlens.llm.graphs import components
 from moodlens.llm.hashing import mix, runs, word_hashes
-from moodlens.llm.tables import locator, saved, sized
+from moodlens.llm.tables import each_text, locator, sized
+from moodlens.operators.graphs import components
+from moodlens.session import saved
 
 #: Words in a shingle, least similarity of a link, and least probability of finding one.
 WORDS, SIMILAR, RECALL = 5, 0.8, 0.999
@@ -62,14 +64,14 @@ def repeats(recall: float) -> int:
     return math.ceil(math.log(1 - recall) / math.log(0.5))
 
 
-def _sketched(texts: pd.Series) -> pd.DataFrame:
-    rows = []
-    for text in texts:
+def _sketched(texts: pa.Array) -> pa.Array:
+    keys, sketches = [], []
+    for text in each_text(texts):
         items = shingles(text)
         # The key stands for the set: a hash of its sorted items.
-        key = int(mix((items * (2 * np.arange(len(items), dtype=np.uint64) + _U(3))).sum(keepdims=True))[0].astype(np.int64)) if len(items) else None
-        rows.append((key, sketch(items).tobytes() if len(items) else None))
-    return pd.DataFrame(rows, columns=["key", "sketch"]).astype({"key": "Int64"})
+        keys.append(int(mix((items * (2 * np.arange(len(items), dtype=np.uint64) + _U(3))).sum(keepdims=True))[0].astype(np.int64)) if len(items) else None)
+        sketches.append(sketch(items).tobytes() if len(items) else None)
+    return pa.StructArray.from_arrays([pa.array(keys, pa.int64()), pa.array(sketches, pa.binary())], ["key", "sketch"])
 
 
 def _choose(paths: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -210,7 +212,7 @@ def _verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def verified(docs: DataFrame, members: DataFrame) -> DataFrame:
     """``key``, ``root`` and ``links`` of the sets in ``members`` (``key``, ``spot`` of a document, ``family``), by full shingle sets."""
     spot = F.xxhash64(*locator(docs))
-    items = F.pandas_udf(_items, "binary")("text")
+    items = F.arrow_udf(_items, "binary")("text")
     parts = members.groupBy("family").agg(F.ceil(F.count("key") / BLOCK).alias("parts"))
     members = members.join(parts, "family").withColumn("part", F.pmod(F.xxhash64("key"), "parts"))
     rows = docs.select(spot.alias("spot"), "text").join(sized(members), "spot").withColumn("items", items)
@@ -221,8 +223,8 @@ def verified(docs: DataFrame, members: DataFrame) -> DataFrame:
     return tasks.repartition("task").sortWithinPartitions("task").mapInPandas(_verify, "key long, root long, links long")
 
 
-def _items(texts: pd.Series) -> pd.Series:
-    return pd.Series([shingles(x).tobytes() for x in texts], dtype=object)
+def _items(texts: pa.Array) -> pa.Array:
+    return pa.array([shingles(x).tobytes() for x in each_text(texts)], pa.binary())
 
 
 def find_similar(docs: DataFrame, recall: float = RECALL) -> DataFrame:
@@ -240,7 +242,7 @@ def find_similar(docs: DataFrame, recall: float = RECALL) -> DataFrame:
     and ``spot``, which names the row.
     """
     spot = F.xxhash64(*locator(docs))
-    made = F.pandas_udf(_sketched, "key long, sketch binary")("text")
+    made = F.arrow_udf(_sketched, "key long, sketch binary")("text")
     rows = saved(docs.select(F.col("doc_id").cast("long"), spot.alias("spot"), made.alias("made"))
                  .select("doc_id", "spot", "made.*"), "sketches")
     sets = saved(rows.where("key is not null").groupBy("key").agg(

@@ -1,27 +1,22 @@
-"""Helpers shared by the corpus operators: saved tables, row locators, sized joins."""
+"""Helpers shared by the corpus operators: texts of Arrow arrays, row locators, sized joins."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodlens.session import fresh_location
-
 #: Rows that a join side may have to be sent to every executor. Callers pass
 #: sides of a few numbers a row, so this is some 100 MB at most.
 BROADCAST_ROWS = 1_000_000
 
 
-def saved(frame: DataFrame, name: str) -> DataFrame:
-    """Write ``frame`` as Parquet under the shared checkpoint folder and read it back.
-
-    Several later steps can read the result without computing it again, and a
-    lost executor costs no more than another read.
-    """
-    spark = frame.sparkSession
-    path = fresh_location(spark, name)
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+def each_text(texts: pa.Array, block: int = 256) -> Iterator[str | None]:
+    """The texts of an Arrow array, of which only ``block`` are Python strings at a time."""
+    for at in range(0, len(texts), block):
+        yield from texts.slice(at, block).to_pylist()
 
 
 def sized(side: DataFrame) -> DataFrame:

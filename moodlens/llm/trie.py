@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodlens.llm.tables import saved, sized
+from moodlens.llm.tables import sized
+from moodlens.session import saved
 
 #: Turns that one task works on.
 SHARD_TURNS = 250_000

@@ -22,7 +22,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodlens.llm.tables import saved, sized
+from moodlens.llm.tables import sized
+from moodlens.session import saved
 
 #: Payloads from this many bytes on are stored once and revisited by their copies.
 REVISIT_FROM = 1000

@@ -14,7 +14,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from moodlens.llm import chat, copies, fingerprints, graphs, language, mixing, pieces, quality, secrets, similar, warc
+from moodlens.llm import chat, copies, fingerprints, language, mixing, pieces, quality, secrets, similar, warc
+from moodlens.operators import graphs
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, kept string, __place string"
 
@@ -142,9 +143,13 @@ def test_pieces_equal_the_library(landed):
     docs = landed(rows)
     with open(path, "rb") as file:
         library = pieces.encoder(file.read()).library
-    for r in docs.select("text", pieces.encoded(docs, path).alias("found")).collect():
-        assert r.found.ids == library.encode(r.text or "") and r.found.merged
-        assert r.found.decoded == library.decode(r.found.ids)
+    found = pieces.encoded(docs, path)
+    assert set(found.columns) == {*docs.columns, "ids", "decoded", "merged"} - {"text"}
+    texts = dict(rows)
+    for r in found.collect():
+        assert r.ids == library.encode(texts[r.doc_id] or "") and r.merged
+        assert r.decoded == library.decode(r.ids)
+    assert found.count() == len(rows) and pieces.encoded(docs.where("doc_id < 0"), path).isEmpty()
 
 
 def test_secrets(spark):
@@ -188,6 +193,19 @@ def test_sliding_entropy_equals_counting_each_window(spark):
     assert [[s.start, s.end] for s in found] == spans
 
 
+def test_plans_do_not_grow_with_threads(spark):
+    """A thread of 2,000 made-up turns is read back in order, by a plan as large as for 20 turns."""
+    sizes = []
+    for turns in (20, 2000):
+        messages = spark.range(1, turns + 1).selectExpr("7L tree_id", "id message_id", "if(id > 1, id - 1, null) parent_id",
+                                                        "if(id % 2 = 1, 'user', 'assistant') role", "concat('turn ', id) text", "1.0 score")
+        formatted = chat.format_conversations(messages)
+        sizes.append(len(formatted._jdf.queryExecution().optimizedPlan().toString().splitlines()))
+        row = formatted.select("loss_spans", chat.read_turns(F.col("formatted")).alias("turns")).first()
+        assert [t.text for t in row.turns] == [f"turn {i}" for i in range(1, turns + 1)] and len(row.loss_spans) == turns // 2
+    assert sizes[0] == sizes[1]
+
+
 def test_reply_trees_choose_the_best_branch_and_read_back(spark):
     mark = r"\### </turn> <turn x> <\/turn>"  # made up to look like the template's marks
     rows = [(1, 1, None, "user", mark, 0.0), (1, 2, 1, "assistant", "low", 1.0), (1, 3, 1, "assistant", mark, 2.0), (1, 4, 3, "a>b\\", None, None),
@@ -244,7 +262,7 @@ def test_pieces_stay_right_when_parts_are_forgotten(monkeypatch):
     path = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")
     if not os.path.exists(path):
         pytest.skip("TOKENIZER_DIR has no vocabulary")
-    monkeypatch.setattr(pieces, "REMEMBERED", 3)
+    monkeypatch.setattr(pieces, "REMEMBERED", 3 * pieces.PART_BYTES)
     with open(path, "rb") as file:
         own = pieces.PieceEncoder(file.read())
     for text in ["one two three four", "one five", "six seven eight nine", "one two", "", "ten eleven twelve one"] * 2:
