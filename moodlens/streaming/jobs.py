@@ -9,7 +9,7 @@ until everything landed is processed and read the result back.
 Scoring is stateless: each post is matched, validated and scored alone, with
 the lexicon as a map literal, so a stream keeps no state and any cut into
 micro-batches gives the batch result. Deduplication and upserts need no state
-either: each micro-batch is aggregated alone, and readers merge the parts.
+either: each micro-batch is merged into a table keyed by post.
 """
 
 from __future__ import annotations
@@ -31,6 +31,7 @@ from moodlens.plans import training as TR
 from moodlens.session import fresh_location
 from moodlens.sources.tables import read_stream, read_table
 from moodlens.streaming import sinks as SK
+from moodlens.streaming.keyed import KeyedTable
 
 INDEX_SCHEMA = "message string, type string, ts timestamp, date date"
 SCORED_SCHEMA = "post_id bigint, ingested_at timestamp, key string, value string"
@@ -180,11 +181,15 @@ def _run_file_stream(spark: SparkSession, name: str, frame: DataFrame, schema: s
     return spark.read.schema(schema).parquet(f"{base}/out")
 
 
-def _run_partial_results(spark: SparkSession, name: str, frame: DataFrame,
-                         aggregate: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _run_keyed_table(spark: SparkSession, name: str, frame: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Merge what has landed into a table keyed by ``post_id``, and return its rows."""
     base = fresh_location(spark, name)
-    SK.run_until_done(SK.start_partial_results(frame, aggregate, f"{base}/parts", f"{base}/checkpoint", SK.AVAILABLE_NOW))
-    return SK.partial_results(spark, f"{base}/parts")
+    # An empty landing leaves an empty table.
+    table = KeyedTable(spark, f"{base}/table", "post_id", merge)
+    table.add(spark.createDataFrame([], frame.schema), -1)
+    SK.run_until_done(table.start(frame, f"{base}/checkpoint", SK.AVAILABLE_NOW))
+    table.compact()
+    return table.read()
 
 
 def post_stream_source(spark: SparkSession, folder: str) -> DataFrame:
@@ -219,14 +224,14 @@ def post_stream_scoring(spark: SparkSession, folder: str) -> DataFrame:
 def stream_dedup_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """One scored row per tracked post: its earliest kept delivery."""
     frame = scored_posts(read_stream(spark, folder, "posts"), read_table(spark, folder, "lexicon"), _terms(spark, folder))
-    return earliest_scored(_run_partial_results(spark, "stream-dedup-scoring", frame, earliest_scored))
+    return _run_keyed_table(spark, "stream-dedup-scoring", frame, earliest_scored)
 
 
 def post_sentiment_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """One current sentiment row per tracked post, merged from what each micro-batch found."""
     scored = scored_posts(read_stream(spark, folder, "posts"), read_table(spark, folder, "lexicon"),
                           _terms(spark, folder))
-    return merged_history(_run_partial_results(spark, "post-sentiment-upsert", delivery_history(scored), merged_history))
+    return _run_keyed_table(spark, "post-sentiment-upsert", delivery_history(scored), merged_history)
 
 
 def _index(spark: SparkSession, folder: str) -> str:
@@ -261,9 +266,9 @@ def closed_window_counts(spark: SparkSession, messages: DataFrame, window: str =
 
 
 def term_stream_counts(spark: SparkSession, folder: str, window: str = WINDOW) -> DataFrame:
-    """Hourly distinct posts per tracked term, counted from the mentions that each micro-batch found."""
+    """Hourly distinct posts per tracked term, counted from a table of mentions that each micro-batch is merged into."""
     mentions = term_mentions(read_stream(spark, folder, "posts"), _terms(spark, folder))
-    return mentions_per_window(_run_partial_results(spark, "term-stream-counts", mentions, distinct_mentions), window)
+    return mentions_per_window(_run_keyed_table(spark, "term-stream-counts", mentions, distinct_mentions), window)
 
 
 def term_window_counts(spark: SparkSession, folder: str, window: str = WINDOW,

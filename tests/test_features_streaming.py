@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 import shutil
+import time
 from pathlib import Path
 
 import pytest
@@ -13,10 +14,12 @@ from pyspark.sql import functions as F
 from moodlens.operators import features as FT
 from moodlens.operators import keywords as K
 from moodlens.plans import labelled_posts as LP
+from moodlens.plans import messages as MS
 from moodlens.plans import post_scoring as PS
-from moodlens.sources.tables import POSTS_SCHEMA, read_landing, read_table
+from moodlens.sources.tables import MESSAGES_SCHEMA, POSTS_SCHEMA, read_landing, read_table
 from moodlens.streaming import jobs as SJ
 from moodlens.streaming import sinks as SK
+from moodlens.streaming.keyed import KeyedTable
 
 
 @pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
@@ -157,28 +160,91 @@ def test_closed_term_windows_count_each_post_once_over_two_landings(spark, small
     assert want.exceptAll(got.select("term", "window_start", "n_posts")).count() == 0
 
 
-def test_partial_results_merge_over_landings_and_a_replay(spark, small, scratch):
+@pytest.mark.parametrize("merge_every", [1, 2, 100])
+def test_keyed_table_merges_landings_and_a_replay(spark, small, scratch, merge_every):
     posts = read_table(spark, small, "posts")
     terms, lexicon = SJ._terms(spark, small), read_table(spark, small, "lexicon")
-    cut = dt.datetime(2026, 3, 9)
-    halves = [posts.where(F.col("ingested_at") < F.lit(cut)), posts.where(F.col("ingested_at") >= F.lit(cut))]
-    landing, parts = f"{scratch}/landing", f"{scratch}/parts"
-    for half in halves:
-        # Every post of the first half arrives again with the second one.
-        half.unionByName(halves[0]).write.mode("append").parquet(landing)
+    landing = f"{scratch}/landing"
+    table = KeyedTable(spark, f"{scratch}/table", "post_id", SJ.merged_history, groups=4, merge_every=merge_every)
+
+    def run(checkpoint):
         frame = SJ.delivery_history(SJ.scored_posts(read_landing(spark, landing, POSTS_SCHEMA), lexicon, terms))
-        SK.run_until_done(SK.start_partial_results(frame, SJ.merged_history, parts, f"{scratch}/ckpt", SK.AVAILABLE_NOW))
+        SK.run_until_done(table.start(frame, f"{scratch}/{checkpoint}", SK.AVAILABLE_NOW))
+
+    first = posts.where("post_id % 3 = 0")
+    for third in range(3):  # posts of the first landing arrive again with each later one
+        posts.where(F.col("post_id") % 3 == third).unionByName(first).write.mode("append").parquet(landing)
+        run("ckpt")
     # The last batch runs again if its commit is missing from the checkpoint.
     last = max(int(p.name) for p in Path(f"{scratch}/ckpt/commits").iterdir() if p.name.isdigit())
     shutil.copytree(f"{scratch}/ckpt", f"{scratch}/ckpt-again", ignore=lambda folder, names: (
         {str(last), f".{last}.crc"} & set(names) if folder.endswith("commits") else set()))
-    frame = SJ.delivery_history(SJ.scored_posts(read_landing(spark, landing, POSTS_SCHEMA), lexicon, terms))
-    SK.run_until_done(SK.start_partial_results(frame, SJ.merged_history, parts, f"{scratch}/ckpt-again", SK.AVAILABLE_NOW))
-    got = SJ.merged_history(SK.partial_results(spark, parts))
+    run("ckpt-again")
     landed = SJ.scored_posts(spark.read.parquet(landing), lexicon, terms)
-    want = SJ.merged_history(SJ.delivery_history(landed))
-    assert got.count() == want.count() > 0
-    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+    want = sorted(map(tuple, SJ.merged_history(SJ.delivery_history(landed)).collect()))
+    assert sorted(map(tuple, table.read().collect())) == want and want
+    table.compact()
+    merged, versions = table.versions()
+    stored = spark.read.parquet(*[f"{scratch}/table/merged/version={v}/group={g}" for g, v in versions.items()])
+    assert merged == last and len(versions) <= 4 and sorted(map(tuple, stored.collect())) == want
+
+
+def test_a_merge_that_breaks_off_changes_nothing(spark, scratch):
+    table = KeyedTable(spark, scratch, "k", lambda rows: rows.groupBy("k").agg(F.sum("n").alias("n")), groups=2, merge_every=100)
+    frame = spark.createDataFrame([(1, 1), (1, 1), (2, 5)], "k long, n long")
+    table.add(frame, 0)
+    table.compact()
+    table.add(frame, 1)
+    # A version without a record, as a merge leaves it that ends before it is done.
+    frame.withColumn("group", F.lit(0)).write.partitionBy("group").parquet(f"{scratch}/merged/version=1")
+    assert sorted(map(tuple, table.read().collect())) == [(1, 4), (2, 10)]
+    table.compact()
+    table.compact()
+    assert sorted(map(tuple, table.read().collect())) == [(1, 4), (2, 10)]
+
+
+@pytest.fixture()
+def landed_messages(spark, small, scratch):
+    """The result records in three files, and a stream that takes one at a time."""
+    records = read_table(spark, small, "sentiment_messages")
+    for third in range(3):
+        records.where(F.col("offset") % 3 == third).coalesce(1).write.mode("append").parquet(f"{scratch}/sentiment_messages.parquet")
+    return scratch, records
+
+
+def test_indexing_and_hourly_counts_over_three_landings(spark, landed_messages):
+    folder, records = landed_messages
+    events = MS.index_events(records)
+    indexed = SJ.message_indexing(spark, folder)
+    assert indexed.exceptAll(events).isEmpty() and events.exceptAll(indexed).isEmpty() and indexed.count() > 0
+    hourly, batch = SJ.sentiment_over_time(spark, folder), SJ.window_counts(events)
+    assert hourly.exceptAll(batch).isEmpty() and batch.exceptAll(hourly).isEmpty()
+
+
+def test_late_records_are_dropped_and_others_kept(spark, scratch):
+    """Made-up records: a landing drops what lies two hours behind the newest record known before the last one."""
+    def record(offset, hour, label):
+        return (None, label.encode(), "post-sentiment", 0, offset, dt.datetime(2026, 3, 2, hour, 30), 0)
+
+    landings = [[record(0, 1, "NEUTRAL"), record(1, 9, "NEUTRAL")], [record(2, 8, "WEAK_POSITIVE")], [record(3, 1, "WEAK_NEGATIVE")], [record(4, 20, "NEUTRAL")]]
+    for rows in landings:
+        spark.createDataFrame(rows, MESSAGES_SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch}/landing")
+        time.sleep(1.1)  # files are taken in order of their times
+    stream = read_landing(spark, f"{scratch}/landing", MESSAGES_SCHEMA, max_files_per_trigger=1)
+    found = {(r.window_start.hour, r.sentiment): r.n for r in SJ.closed_window_counts(spark, stream).collect()}
+    # The second record of 01:30 came after its window had closed; that of 08:30 was late, but in time; 20:00 is still open.
+    assert found == {(1, "NEUTRAL"): 1, (9, "NEUTRAL"): 1, (8, "WEAK_POSITIVE"): 1}
+
+
+def test_micro_batches_publish_every_landing_once(spark, small, scratch):
+    posts = read_table(spark, small, "posts")
+    for third in range(3):
+        posts.where(F.col("post_id") % 3 == third).coalesce(1).write.mode("append").parquet(f"{scratch}/posts.parquet")
+    for name in ("lexicon", "track_terms"):
+        read_table(spark, small, name).write.parquet(f"{scratch}/{name}.parquet")
+    found = SJ.micro_batch_stream(spark, scratch)
+    want = SJ.scored_posts(posts, read_table(spark, small, "lexicon"), SJ._terms(spark, small))
+    assert found.exceptAll(want).isEmpty() and want.exceptAll(found).isEmpty() and found.count() > 0
 
 
 def test_streamed_term_counts_equal_batch_counts(spark, small):
