@@ -84,12 +84,12 @@ def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def train(docs: DataFrame, text: str = "text", lang: str = "lang") -> LanguageModel:
     """Learn from every row of ``docs`` that has a text and a language.
 
-    Raises ``ValueError`` if there is no such row.
+    Without such a row, the model knows no language and finds every text undetermined.
     """
     known = docs.select(F.col(lang).alias("lang"), F.col(text).alias("text")).dropna()
     shares = known.groupBy("lang").count().orderBy("lang").toPandas()
     if shares.empty:
-        raise ValueError("no row has both a text and a language")
+        return LanguageModel([], np.zeros((1, 0)), np.zeros(0))
     width = BUCKETS
     while width * len(shares) > MATRIX_CELLS and width > 1:
         width //= 2
@@ -104,7 +104,7 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang") -> LanguageMo
 def classify(model: LanguageModel, text: str | None) -> tuple[str, float]:
     """The likeliest language and its posterior probability."""
     total, seen = model.priors.copy(), False
-    for found in ngram_buckets(text or ""):
+    for found in ngram_buckets(text or "") if model.languages else ():
         seen = True
         counts = np.bincount(found & np.uint32(len(model.buckets) - 1))
         used = np.flatnonzero(counts)
@@ -118,7 +118,7 @@ def classify(model: LanguageModel, text: str | None) -> tuple[str, float]:
 def predict(docs: DataFrame, model: LanguageModel, text: str | Column = "text") -> Column:
     """A column with ``lang`` and ``score`` for each text.
 
-    Null texts, empty texts and texts without a letter are ``und`` with score 0.
+    Null texts, empty texts and texts without a letter are ``und`` with score 0, and so is every text if the model knows no language.
     Equal texts get equal results.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)

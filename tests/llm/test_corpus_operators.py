@@ -110,6 +110,14 @@ def test_languages_on_held_out_texts(landed, spark):
     assert found[3].score == 0 and all(0 <= x.score <= 1 for x in found.values())
 
 
+def test_no_language_to_learn(landed, spark):
+    docs = landed([(1, "some text"), (2, None)])
+    model = language.train(spark.createDataFrame([(None, "aa"), ("x", None)], "text string, lang string"))
+    assert {tuple(r.found) for r in docs.select(language.predict(docs, model).alias("found")).collect()} == {("und", 0.0)}
+    empty = docs.where("doc_id < 0")
+    assert empty.select(language.predict(empty, language.train(empty))).collect() == []
+
+
 def test_quality_on_held_out_texts(landed, spark):
     docs = landed([(i, words(30, i) + "." if i % 3 else words(30, i).upper().replace(" ", "!! ")) for i in range(300)] + [(400, None)])
     labels = spark.createDataFrame([(i, int(i % 3 > 0)) for i in range(200)] + [(1, None), (None, 1), (999, 0)], "doc_id long, quality int")
