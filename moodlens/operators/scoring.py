@@ -174,6 +174,14 @@ def context_classes(rated: DataFrame, lexicon: DataFrame, text_col: str = "text"
     return scored.withColumns({"plain_class": score_class("_plain"), "context_class": score_class("_context")}).drop("_tokens", "_plain", "_context")
 
 
+def delivery_classes(posts: DataFrame, lexicon: DataFrame, columns: Sequence[str] = (), **extra: Column) -> DataFrame:
+    """``post_id``, ``ingested_at``, ``columns``, ``sentiment_class`` and ``extra`` of every delivery, on tables and streams."""
+    rows = spread(posts.select("post_id", "ingested_at", "text", *columns))
+    scored = with_longest_sentence(rows, LexiconScorer(lexicon)).withColumns(
+        {"sentiment_class": F.when(T.text_error("text").isNull(), F.col("sentiment_class")), **extra})
+    return scored.select("post_id", "ingested_at", *columns, "sentiment_class", *extra)
+
+
 def post_classes(posts: DataFrame, lexicon: DataFrame, columns: Sequence[str] = (), **extra: Column) -> DataFrame:
     """``post_id``, ``columns`` and ``sentiment_class`` of every post; the class is null if its text cannot be scored.
 
@@ -184,9 +192,7 @@ def post_classes(posts: DataFrame, lexicon: DataFrame, columns: Sequence[str] =
     are computed from each delivery.
     """
     carried = [c for c in columns if c not in ("post_id", "text")]
-    rows = spread(posts.select("post_id", "ingested_at", "text", *carried))
-    scored = with_longest_sentence(rows, LexiconScorer(lexicon)).withColumns(
-        {"sentiment_class": F.when(T.text_error("text").isNull(), F.col("sentiment_class")), **extra})
+    scored = delivery_classes(posts, lexicon, carried, **extra)
     arrived = F.coalesce("ingested_at", F.lit("0001-01-01").cast("timestamp"))
     return scored.groupBy("post_id").agg(*(F.min_by(c, arrived).alias(c) for c in (*carried, "sentiment_class", *extra)))
 

@@ -63,9 +63,13 @@ def hourly_index(labelled: DataFrame, ts_col: str = "created_at") -> DataFrame:
 
 def sliding_trend(labelled: DataFrame, size: str = "6 hours", step: str = "1 hour",
                   ts_col: str = "created_at") -> DataFrame:
-    """Posts per label in windows of ``size`` starting every ``step``."""
-    w = F.window(ts_col, size, step)
-    return (labelled.groupBy(w.alias("w"), "sentiment").agg(F.count(F.lit(1)).alias("n_posts"))
+    """Posts per label in windows of ``size`` starting every ``step``, of which ``size`` is a multiple.
+
+    Posts are counted by step first, so only counts are copied to the windows.
+    """
+    steps = labelled.groupBy(F.window(ts_col, step).alias("s"), "sentiment").agg(F.count(F.lit(1)).alias("n"))
+    w = F.window("start", size, step)
+    return (steps.select(F.col("s.start").alias("start"), "sentiment", "n").groupBy(w.alias("w"), "sentiment").agg(F.sum("n").alias("n_posts"))
             .select(F.col("w.start").alias("window_start"), "sentiment", "n_posts"))
 
 
@@ -144,10 +148,11 @@ def approx_users_by_hour(labelled: DataFrame, rsd: float = 0.01, ts_col: str = "
 def sentence_length_quantiles(labelled: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per label: exact post count and approximate p50, p90, p99 of the deciding
     sentence's UTF-16 length (Greenwald-Khanna summaries, relative rank error
-    1/accuracy)."""
+    1/accuracy). ``labelled`` has the ``sentence`` or just its ``length``."""
     from moodlens.functions.text import utf16_length
 
-    q = F.percentile_approx(utf16_length("sentence"), [0.5, 0.9, 0.99], accuracy)
+    length = F.col("length") if "length" in labelled.columns else utf16_length("sentence")
+    q = F.percentile_approx(length, [0.5, 0.9, 0.99], accuracy)
     agg = labelled.groupBy("sentiment").agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
     return agg.select("sentiment", "n", F.col("q")[0].cast("int").alias("p50"),
                       F.col("q")[1].cast("int").alias("p90"), F.col("q")[2].cast("int").alias("p99"))

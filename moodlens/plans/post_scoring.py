@@ -8,10 +8,11 @@ literal, so no job here joins or shuffles for it.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodlens.functions.labels import sentiment_label
+from moodlens.functions.labels import score_class, sentiment_label
 from moodlens.functions.time import utc_date
 from moodlens.operators import keywords as K
 from moodlens.operators import posts as P
@@ -34,6 +35,9 @@ FROM posts GROUP BY post_id
 # Tasks that write one date of a backfill at most.
 WRITERS_PER_DATE = 16
 
+# Labels that a changed lexicon gave to stored posts; the folder of each revision names its number.
+CORRECTION_SCHEMA = "post_id bigint, sentiment_class int, sentiment string, revision int"
+
 POST_FIELDS = ("user_id", "created_at", "lang", "source", "text", "hashtags", "reply_to_post_id")
 
 
@@ -158,6 +162,43 @@ def posts_backfill_scoring(spark: SparkSession, folder: str, table_path: str | N
                        "matched_terms", "date")
 
 
+def current_history(spark: SparkSession, table_path: str) -> DataFrame:
+    """The scored history at ``table_path``, with the newest correction of each post applied."""
+    history, corrections = spark.read.parquet(table_path), _corrections(spark, table_path)
+    if corrections is None:
+        return history
+    newest = corrections.groupBy("post_id").agg(F.max(F.struct("revision", "sentiment_class", "sentiment")).alias("c"))
+    return history.join(newest, "post_id", "left").withColumns(
+        {c: F.coalesce(f"c.{c}", c) for c in ("sentiment_class", "sentiment")}).select(*history.columns)
+
+
+def _corrections(spark: SparkSession, table_path: str) -> DataFrame | None:
+    try:
+        return spark.read.schema(CORRECTION_SCHEMA).parquet(f"{table_path.rstrip('/')}_corrections")
+    except AnalysisException:  # nothing has been corrected yet
+        return None
+
+
+def rescore_history(spark: SparkSession, table_path: str, lexicon: DataFrame) -> DataFrame:
+    """Apply a changed lexicon to the history that :func:`posts_backfill_scoring` wrote at ``table_path``.
+
+    Only posts whose class changes are written, as a new revision beside the
+    table; :func:`current_history` reads both. Nothing stored is rewritten, so
+    a run that breaks off can simply be repeated. The stored sentence is
+    scored; posts are not read again.
+
+    Returns ``post_id, old_sentiment, new_sentiment`` of the changed posts.
+    """
+    corrections = _corrections(spark, table_path)
+    last = corrections.agg(F.max("revision")).first()[0] if corrections is not None else None
+    scored = S.LexiconScorer(lexicon).score_frame(current_history(spark, table_path), "sentence", "_score").withColumn("new_class", score_class("_score"))
+    changed = scored.where("new_class != sentiment_class").select(
+        "post_id", F.col("new_class").alias("sentiment_class"), sentiment_label("new_class").alias("sentiment"), F.col("sentiment").alias("old_sentiment"))
+    path = f"{table_path.rstrip('/')}_corrections/revision={(last or 0) + 1}"
+    changed.write.mode("append").parquet(path)
+    return spark.read.schema(changed.schema).parquet(path).select("post_id", "old_sentiment", F.col("sentiment").alias("new_sentiment"))
+
+
 def multilingual_post_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """Every valid post labelled with the word weights of its own language."""
     return S.multilingual_scores(valid_posts(spark, folder, ("lang", "text")), read_table(spark, folder, "lang_lexicon"))

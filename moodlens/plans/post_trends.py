@@ -1,8 +1,8 @@
 """Batch reports over labelled posts: authors, tags, terms, hours, replies,
 sketches and delivery lag.
 
-Reports that show no text start from ``post_labels``, which scores posts before
-the deduplicating shuffle; the others start from ``labelled_posts``.
+Most reports start from ``post_labels``, which scores posts before the
+deduplicating shuffle, so that texts are not moved.
 """
 
 from __future__ import annotations
@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from moodlens.functions import text as T
 from moodlens.operators import keywords as K
+from moodlens.operators import drift as D
 from moodlens.operators import posts as P
 from moodlens.operators import scoring as S
 from moodlens.operators import threads as TH
 from moodlens.operators import trends as TR
-from moodlens.plans.post_scoring import labelled_posts
+from moodlens.plans.labelled_posts import labelled_rows
 from moodlens.sources.tables import read_table
 
 # The daily delivery-lag profile in plain SQL over ``posts``, for checks
@@ -38,9 +39,9 @@ SAMPLE_FRACTION = 0.01
 SAMPLE_SEED = 17
 
 
-def post_labels(spark: SparkSession, folder: str, columns=()) -> DataFrame:
+def post_labels(spark: SparkSession, folder: str, columns=(), **extra) -> DataFrame:
     """The label of every valid post, without its text."""
-    return S.post_labels(read_table(spark, folder, "posts"), read_table(spark, folder, "lexicon"), columns)
+    return S.post_labels(read_table(spark, folder, "posts"), read_table(spark, folder, "lexicon"), columns, **extra)
 
 
 def post_label_distribution(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,22 +74,13 @@ def approx_distinct_users_by_label(spark: SparkSession, folder: str) -> DataFram
 
 
 def sentence_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    return TR.sentence_length_quantiles(labelled_posts(spark, folder))
+    return TR.sentence_length_quantiles(post_labels(spark, folder, length=T.utf16_length("sentence")))
 
 
 def term_sentiment_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Label mix of the posts that mention each active term.
-
-    Terms are matched on the text before scoring, so only posts with a
-    term are scored at all.
-    """
+    """Label mix of the posts that mention each active term."""
     terms = K.active_terms(read_table(spark, folder, "track_terms"))
-    first = P.earliest_delivery(read_table(spark, folder, "posts"), ["text"])
-    valid, _ = P.require_text(first)
-    matched = valid.withColumn("matched_terms", K.matched_terms("text", terms)).where(
-        F.size("matched_terms") > 0)
-    scored = S.with_longest_sentence(matched, S.LexiconScorer(read_table(spark, folder, "lexicon")))
-    return TR.term_sentiment(scored)
+    return TR.term_sentiment(post_labels(spark, folder, matched_terms=K.matched_terms("text", terms)))
 
 
 def reply_sentiment_flow(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,11 +101,9 @@ def sampled_label_share(spark: SparkSession, folder: str, fraction: float = SAMP
 
 
 def heavy_hitter_terms(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
-    """The ``k`` most frequent tokens of negative deciding sentences."""
-    labelled = labelled_posts(spark, folder)
-    negative = labelled.where(F.col("sentiment_class").isin(*TR.NEGATIVE_CLASSES))
-    tokens = negative.select(F.explode(T.tokens("sentence")).alias("token"))
-    return TR.frequent_tokens(tokens, k)
+    """The ``k`` most frequent tokens of negative deciding sentences, the only words that are shuffled."""
+    negative = F.when(F.col("sentiment_class").isin(*TR.NEGATIVE_CLASSES), T.tokens("sentence"))
+    return TR.frequent_tokens(post_labels(spark, folder, tokens=negative).select(F.explode("tokens").alias("token")), k)
 
 
 def thread_sentiment(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,5 +125,10 @@ def negative_spike_detection(spark: SparkSession, folder: str) -> DataFrame:
     return TR.negative_spikes(labelled)
 
 
+def feed_drift_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, how far the words of the feed stray from those of the labelled posts: tells when to retrain."""
+    return D.word_drift(P.earliest_delivery(read_table(spark, folder, "posts"), ["created_at", "text"]), labelled_rows(spark, folder))
+
+
 def delivery_lag_profile(spark: SparkSession, folder: str) -> DataFrame:
     return TR.delivery_lag(read_table(spark, folder, "posts"))

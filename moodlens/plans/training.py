@@ -23,7 +23,7 @@ from moodlens.operators import features as FT
 from moodlens.operators import metrics as M
 from moodlens.operators.scoring import LexiconScorer
 from moodlens.plans.labelled_posts import LABEL_COL, labelled_rows
-from moodlens.session import fresh_location, materialize
+from moodlens.session import fresh_location, materialize, saved
 from moodlens.sources.csv import read_labelled_csv
 from moodlens.sources.sinks import write_text_report
 from moodlens.sources.tables import read_table
@@ -283,6 +283,44 @@ def carrier_holdout_metrics(spark: SparkSession, folder: str, model_path: str |
     return M.grouped_summary(counts, ["carrier"])
 
 
+def misleading_words(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """For each of ``rows`` that the saved logistic regression ``model`` gets wrong, the word that misled it most.
+
+    Returns ``post_id, actual, predicted, word, pull``. ``pull`` is how much
+    the log odds of the predicted against the actual label fall when the word
+    is taken out; word and pull are null without any word. Rows whose label
+    the model doesn't know are left out, and copies are kept.
+    """
+    *_, hashing, classifier, names = model.stages
+    labels = F.array(*[F.lit(x) for x in names.getLabels()])
+    scored = model.transform(rows.where(F.array_contains(labels, F.col(LABEL_COL)))).where(F.col("predicted_label") != F.col(LABEL_COL))
+    # Copies share a post_id, so rows are numbered, and the numbers saved.
+    wrong = saved(scored.select(F.monotonically_increasing_id().alias("row"), "post_id", F.col(LABEL_COL).alias("actual"),
+                                F.col("predicted_label").alias("predicted"), "filtered"), "mispredictions")
+    words = wrong.select("row", "actual", "predicted", F.explode("filtered").alias("word")).groupBy("row", "actual", "predicted", "word").agg(
+        F.count(F.lit(1)).alias("n"))
+    buckets = hashing.transform(words.withColumn(hashing.getInputCol(), F.array("word"))).withColumn(
+        "bucket", F.unwrap_udt(hashing.getOutputCol())["indices"][0])
+    # At most one row for each hash bucket of the model.
+    matrix = classifier.coefficientMatrix.toArray()
+    used = matrix.any(axis=0).nonzero()[0]
+    weights = rows.sparkSession.createDataFrame([(int(b), matrix[:, b].tolist()) for b in used], "bucket int, weights array<double>")
+
+    def weight(label: str):
+        return F.coalesce(F.get("weights", F.array_position(labels, F.col(label)).cast("int") - 1), F.lit(0.0))
+
+    pulls = buckets.join(F.broadcast(weights), "bucket", "left").select(
+        "row", F.struct((F.col("n") * (weight("predicted") - weight("actual"))).alias("pull"), "word").alias("p"))
+    most = pulls.groupBy("row").agg(F.max("p").alias("p"))
+    return wrong.join(most, "row", "left").select("post_id", "actual", "predicted", "p.word", "p.pull")
+
+
+def misprediction_causes(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """The most misleading word of every holdout post that the training report's model gets wrong."""
+    _, test = split_rows(report_rows(spark, folder))
+    return misleading_words(report_model(spark, folder, model_path), test)
+
+
 def rated_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Ratings with a class in 0..4; every rating is its own row."""
     return read_table(spark, folder, "rated_sentences").where(F.col("sentiment_class").between(0, 4))

@@ -14,6 +14,7 @@ either: each micro-batch is merged into a table keyed by post.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
@@ -26,10 +27,12 @@ from moodlens.functions.labels import sentiment_label
 from moodlens.operators import classify as C
 from moodlens.operators import keywords as K
 from moodlens.operators import scoring as S
+from moodlens.operators import sessions as SE
 from moodlens.plans import messages as MS
 from moodlens.plans import training as TR
 from moodlens.session import fresh_location
 from moodlens.sources.tables import read_stream, read_table
+from moodlens.streaming import replies as RP
 from moodlens.streaming import sinks as SK
 from moodlens.streaming.keyed import KeyedTable
 
@@ -234,6 +237,29 @@ def post_sentiment_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return _run_keyed_table(spark, "post-sentiment-upsert", delivery_history(scored), merged_history)
 
 
+def first_classes(deliveries: DataFrame) -> DataFrame:
+    """Per post: the author, time and class of its earliest delivery."""
+    first = deliveries.groupBy("post_id").agg(F.min(F.struct("ingested_at", "user_id", "created_at", "sentiment_class")).alias("d"))
+    return first.select("post_id", "d.*")
+
+
+def author_sessions(spark: SparkSession, folder: str, gap: dt.timedelta = SE.GAP) -> DataFrame:
+    """Each author's bursts of posts, with the mood at their start and end.
+
+    Posts are scored on the stream and merged into a table keyed by post, so
+    a late post still joins or extends the sessions that it belongs to.
+    """
+    posts = S.delivery_classes(read_stream(spark, folder, "posts"), read_table(spark, folder, "lexicon"), ["user_id", "created_at"])
+    scored = _run_keyed_table(spark, "author-sessions", posts, first_classes).where("sentiment_class is not null")
+    return SE.author_sessions(scored.withColumn("sentiment", sentiment_label("sentiment_class")), gap)
+
+
+def stream_reply_join(spark: SparkSession, folder: str, wait_hours: int = RP.WAIT_HOURS, lateness_hours: int = RP.LATENESS_HOURS) -> DataFrame:
+    """Tracked posts with the answers of other authors, and those left unanswered, matched on the stream."""
+    return RP.match_replies(spark, read_stream(spark, folder, "posts"), _terms(spark, folder), fresh_location(spark, "reply-join"),
+                            wait_hours, lateness_hours)
+
+
 def _index(spark: SparkSession, folder: str) -> str:
     base = fresh_location(spark, "message-index")
     SK.run_until_done(index_job(read_stream(spark, folder, "sentiment_messages"), f"{base}/events",
