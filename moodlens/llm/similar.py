@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodlens.llm.hashing import mix, runs, word_hashes
-from moodlens.llm.tables import each_text, locator, sized
+from moodlens.llm.tables import each_text, locator, sized, with_groups
 from moodlens.operators.graphs import components
 from moodlens.session import saved
 
@@ -255,11 +255,15 @@ def find_similar(docs: DataFrame, recall: float = RECALL) -> DataFrame:
     links = checked.groupBy("key").agg(F.sum("links").alias("links"))
     sets = saved(sets.select("key", "copies").join(links, "key", "left").join(classes, F.col("key") == F.col("node"), "left")
                  .select("key", "copies", F.coalesce("links", F.lit(0)).alias("links"), F.coalesce("root", "key").alias("root")), "classes")
-    placed = saved(rows.drop("sketch").join(sets, "key", "left").withColumns({
+    placed = saved(with_groups(rows.drop("sketch"), sets, "key", "copies").withColumns({
         "root": F.coalesce("root", "spot"), "links": F.coalesce("links", F.lit(0)), "copies": F.coalesce("copies", F.lit(1))}), "placed")
-    keepers = placed.groupBy("root").agg(F.max("doc_id").alias("class_id"),
-                                         F.max_by("spot", F.coalesce("doc_id", F.lit(-(2 ** 63)))).alias("keeper"))
-    return placed.join(keepers, "root").select("doc_id", "class_id", "links", "copies", (F.col("spot") == F.col("keeper")).alias("kept"), "spot")
+    keepers = saved(placed.groupBy("root").agg(
+        F.max("doc_id").alias("class_id"), F.max_by("spot", F.coalesce("doc_id", F.lit(-(2 ** 63)))).alias("keeper"),
+        F.count(F.lit(1)).alias("members")).where("members > 1"), "class-keepers")
+    alone = F.col("members").isNull()
+    return with_groups(placed, keepers, "root", "members").select(
+        "doc_id", F.when(alone, F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"), "links", "copies",
+        (alone | (F.col("spot") == F.col("keeper"))).alias("kept"), "spot")
 
 
 def without_similar(docs: DataFrame, recall: float = RECALL) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Helpers shared by the corpus operators: texts of Arrow arrays, row locators, sized joins."""
+"""Helpers shared by the corpus operators: texts of Arrow arrays, row locators, sized and skewed joins."""
 
 from __future__ import annotations
 
@@ -28,6 +28,20 @@ def sized(side: DataFrame) -> DataFrame:
     return F.broadcast(side) if side.count() <= BROADCAST_ROWS else side
 
 
+def with_groups(rows: DataFrame, groups: DataFrame, key: str, members: str) -> DataFrame:
+    """``rows`` with the columns of their group, or nulls, so that no task gets all rows of a large group.
+
+    ``groups`` is a saved table with one row for each ``key``, and the number
+    of its rows in ``members``. Groups that hold more than a thousandth of
+    these rows, fewer than 1000, are broadcast; the others join by a shuffle.
+    """
+    total = groups.agg(F.sum(members)).first()[0] or 0
+    is_large = F.col(members) * 1000 > total
+    large = groups.where(is_large)
+    others = rows.join(F.broadcast(large.select(key)), key, "left_anti")
+    return rows.join(F.broadcast(large), key).unionByName(others.join(groups.where(~is_large), key, "left"))
+
+
 def locator(docs: DataFrame) -> tuple[Column, Column]:
     """Where the content of a row lies: a hash of its file's path, and its position there.
 

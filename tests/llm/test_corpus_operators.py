@@ -15,6 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from moodlens.llm import chat, copies, fingerprints, language, mixing, pieces, quality, secrets, similar, warc
+from moodlens.llm.tables import with_groups
 from moodlens.operators import graphs
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, kept string, __place string"
@@ -276,3 +277,11 @@ def test_pieces_stay_right_when_parts_are_forgotten(monkeypatch):
     for text in ["one two three four", "one five", "six seven eight nine", "one two", "", "ten eleven twelve one"] * 2:
         assert own.encode([text])[0][0].tolist() == own.library.encode(text)
         assert len(own.known.older) <= 3 + 4
+
+
+def test_large_and_small_groups_join_alike(spark):
+    members = {0: 5000, 1: 30, **dict.fromkeys(range(2, 2000), 2)}
+    groups = spark.createDataFrame([(k, n, -k) for k, n in members.items()], "key long, members long, name long")
+    rows = spark.range(12_000).select("id", F.when(F.col("id") < 5000, 0).when(F.col("id") < 11_900, F.col("id") % 2500).alias("key"))
+    plain = rows.join(groups, "key", "left")
+    assert sorted(map(str, with_groups(rows, groups, "key", "members").collect())) == sorted(map(str, plain.collect()))
