@@ -10,6 +10,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
 from moodlens.operators import classify as C
+from moodlens.operators import features as FT
 from moodlens.plans import training as TR
 from moodlens.sources.csv import read_csv_strings, read_labelled_csv, write_csv_strings
 
@@ -128,3 +129,20 @@ def test_every_candidate_is_fitted_on_every_fold(labelled, monkeypatch):
     result = C.search(labelled, num_features=1 << 8)
     assert len(result.candidates) == 6 and len(fits) == 6 * 3 + 1
     assert fits[-1] == result.candidates[result.best_index]
+
+
+def test_a_search_fits_only_buckets_that_vary(labelled, monkeypatch):
+    monkeypatch.setattr(C.param_grid, "__defaults__", ((0.4,), (5,), (0.0,)))
+    model = C.search(labelled).scoring_model
+    used = {int(i) for r in FT.featurize(labelled).select("features").collect() for i in r.features.indices}
+    assert model.stages[-2].numFeatures <= len(used) < 1000
+    # Buckets that never vary have no weight, so all predictions stay the same.
+    full, labels = TR.fit_single(labelled, C.logistic_regression(max_iter=5))
+    assert list(labels) == list(model.stages[-1].getLabels())
+    a, b = ({r.post_id: list(r.probability) for r in m.transform(labelled).select("post_id", "probability").collect()} for m in (model, full))
+    assert all(a[i] == pytest.approx(b[i], abs=1e-6) for i in b)
+    # The words that mislead are found with either model.
+    wrong = labelled.withColumn("airline_sentiment", F.when(F.col("airline_sentiment") == "negative", "positive").otherwise("negative"))
+    both = [{r.post_id: r.pull for r in TR.misleading_words(m, wrong).collect()}
+            for m in (model, C.PipelineModel(stages=[*full.stages, model.stages[-1]]))]
+    assert len(both[0]) > 0 and both[0] == pytest.approx(both[1], abs=1e-6)
