@@ -159,7 +159,7 @@ def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def candidate_links(sets: DataFrame, recall: float = RECALL) -> DataFrame:
     """Links (``a``, ``b``) that join all sets with similar sketches; ``sets`` has ``key`` and ``sketch``."""
     place = "path long, key long, origin long"
-    rows, links = saved(sets.mapInPandas(_split(repeats(recall)), place), "paths"), None
+    rows, links, crowds = saved(sets.mapInPandas(_split(repeats(recall)), place), "paths"), None, None
     for level in range(1, LEVELS + 1):
         sizes = saved(rows.groupBy("path").agg(F.count("key").alias("count"), F.max("origin").alias("origin"))
                       .where("count > 1"), "path-sizes")
@@ -167,21 +167,53 @@ def candidate_links(sets: DataFrame, recall: float = RECALL) -> DataFrame:
         large = sizes.where(F.col("count") > BUCKET)
         rows = rows.drop("origin")
         buckets = rows.join(sizes.where(F.col("count") <= BUCKET).select("path"), "path")
-        # Near copies are compared in parts, each with the first of them, which ties the parts together.
+        # Near copies are compared in parts, each with the first of them, which ties most of them together.
         crowd = rows.join(large.where(alike).select("path", F.ceil(F.col("count") / (BUCKET // 2)).alias("parts")), "path")
+        crowds = crowd.select("path", "key") if crowds is None else crowds.unionByName(crowd.select("path", "key"))
         part = F.xxhash64("path", F.pmod(F.xxhash64("key"), "parts"))
         heads = (crowd.groupBy("path").agg(F.min("key").alias("key"), F.max("parts").alias("parts"))
                  .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))))
         buckets = buckets.unionByName(crowd.select(part.alias("path"), "key").unionByName(
             heads.select(F.xxhash64("path", "part").alias("path"), "key")).distinct())
-        found = buckets.join(sets, "key").repartition("path").sortWithinPartitions("path").mapInPandas(_compare, "a long, b long")
-        found = saved(found.distinct(), "candidates")
+        found = _compared(buckets, sets)
         links = found if links is None else links.unionByName(found)
         large = large.where(~alike).select("path", "count")
         if large.isEmpty():
-            return links
+            break
         rows = saved(rows.join(sized(large), "path").join(sets, "key").mapInPandas(_split(0), place), "paths")
-    return links
+    return _with_crowds(links, saved(crowds.distinct(), "crowds"), sets)
+
+
+def _compared(buckets: DataFrame, sets: DataFrame) -> DataFrame:
+    found = buckets.join(sets, "key").repartition("path").sortWithinPartitions("path").mapInPandas(_compare, "a long, b long")
+    return saved(found.distinct(), "candidates")
+
+
+def _with_crowds(links: DataFrame, crowds: DataFrame, sets: DataFrame) -> DataFrame:
+    """``links``, and those that they lack between the sets of a crowd (``path``, ``key``).
+
+    Sets that links tie together need none between them. So every set outside
+    the largest family of its crowd is compared with the whole crowd, in blocks.
+    """
+    if crowds.isEmpty():
+        return links
+    tied = components(links)
+    members = saved(crowds.join(tied, crowds["key"] == tied["node"], "left").select(
+        "path", "key", F.coalesce("root", "key").alias("family")), "crowd-members")
+    counts = members.groupBy("path", "family").agg(F.count("key").alias("n"))
+    open_crowds = saved(counts.groupBy("path").agg(F.max_by("family", F.struct("n", "family")).alias("main"), F.sum("n").alias("all"), F.max("n").alias("tied"))
+                        .where(F.col("all") > F.col("tied")), "open-crowds")
+    if open_crowds.isEmpty():
+        return links
+    half = BUCKET // 2
+    members = members.join(sized(open_crowds), "path").select(
+        "path", "key", (F.col("family") != F.col("main")).alias("outside"),
+        F.ceil(F.col("all") / half).alias("parts"), F.ceil((F.col("all") - F.col("tied")) / half).alias("sides"))
+    part, side = (F.pmod(F.xxhash64("key"), n).alias(name) for name, n in (("part", "parts"), ("side", "sides")))
+    others = members.select("path", "key", part, F.explode(F.sequence(F.lit(0).cast("long"), F.col("sides") - 1)).alias("side"))
+    outside = members.where("outside").select("path", "key", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), side)
+    blocks = others.unionByName(outside).select(F.xxhash64("path", "part", "side").alias("path"), "key").distinct()
+    return links.unionByName(_compared(blocks, sets))
 
 
 def _verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -95,6 +95,21 @@ def test_crowds_of_near_copies_share_one_class(landed):
     assert max(r.links for r in found) < len(sets) and min(r.links for r in found) > 0
 
 
+def test_no_link_of_a_crowd_is_lost(spark, monkeypatch):
+    """Sketches that all share some tokens, too few for a link, while every two neighbours share nearly all."""
+    draw = np.random.default_rng(5)
+    common, rows = draw.integers(0, 2**32, 40, dtype=np.uint32), []
+    for i in range(0, 800, 2):
+        own = draw.integers(0, 2**32, 24, dtype=np.uint32)
+        for key in (i, i + 1):
+            own[0] = key
+            rows.append((key, np.concatenate([own, common]).tobytes()))
+    monkeypatch.setattr(similar, "LEVELS", 1)  # the first buckets are not split again
+    sets = spark.createDataFrame(rows, "key long, sketch binary")
+    links = {frozenset(r) for r in similar.candidate_links(sets, 0.4).collect()}
+    assert links == {frozenset((i, i + 1)) for i in range(0, 800, 2)}
+
+
 def test_components(spark):
     edges = [(i, i + 1) for i in range(0, 40)] + [(100, 7000), (7000, 50)]
     found = {r.node: r.root for r in graphs.components(spark.createDataFrame(edges, "a long, b long")).collect()}
