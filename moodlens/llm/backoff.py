@@ -30,7 +30,7 @@ from moodlens.session import saved
 #: Larger counts are taken as they are.
 DISCOUNTED = 5
 #: Neighbouring rows of a file in one block, tokens after which a block is cut, and bytes of text behind one slice of the counts.
-BLOCK_ROWS, BLOCK_TOKENS, SLICE_BYTES = 2048, 2_000_000, 1 << 24
+BLOCK_ROWS, BLOCK_TOKENS, SLICE_BYTES = 1024, 1_000_000, 1 << 23
 
 _U = np.uint64
 # Hashes of words are even, and those of pairs odd.
@@ -80,7 +80,7 @@ def _requests(slices: int):
         grams, _, starts = _grams([r[3] for r in rows])
         learned = np.tile(np.repeat([r[2] for r in rows], np.diff(starts, append=len(grams) // 2)), 2)
         distinct = np.unique(grams)
-        n = np.zeros(len(distinct), np.int64)
+        n = np.zeros(len(distinct), np.int32)
         known, count = np.unique(grams[learned], return_counts=True)
         n[np.searchsorted(distinct, known)] = count
         ends = np.append(np.searchsorted(distinct, cuts), len(distinct)).astype(np.int32)
@@ -91,7 +91,9 @@ def _requests(slices: int):
     def requests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
-            for row in zip(*(c.to_pylist() for c in batch.columns)):
+            # Few texts at a time are held both in the batch and as Python bytes.
+            parts = (batch.slice(at, 256) for at in range(0, batch.num_rows, 256))
+            for row in (r for part in parts for r in zip(*(c.to_pylist() for c in part.columns))):
                 if held and (row[0] != held[0][0] or row[1] // BLOCK_ROWS != held[0][1] // BLOCK_ROWS or row[1] <= held[-1][1]
                              or size > 6 * BLOCK_TOKENS):
                     yield block(held)
@@ -219,7 +221,7 @@ def score_texts(docs: DataFrame, learned: Column) -> DataFrame:
     rows = docs.select(file.alias("file"), row.alias("row"), learned.alias("learned"), text.alias("text"))
     size, texts = rows.agg(F.sum(F.octet_length("text") + 1), F.count_if("learned")).first()
     slices = math.ceil((size or 1) / SLICE_BYTES)
-    asked = rows.mapInArrow(_requests(slices), "file long, first long, last long, slice long, grams array<long>, n array<long>")
+    asked = rows.mapInArrow(_requests(slices), "file long, first long, last long, slice long, grams array<long>, n array<int>")
     counts = saved(asked.groupBy("slice").applyInArrow(
         _count, "file long, first long, last long, slice long, found array<long>, stats array<long>"), "gram-counts")
     width = 2 * (DISCOUNTED + 3)
