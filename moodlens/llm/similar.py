@@ -11,7 +11,8 @@ verified on the full shingle sets, in blocks of bounded size.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from moodlens.llm.hashing import mix, runs, word_hashes
 from moodlens.llm.tables import each_text, locator, sized, with_groups
-from moodlens.operators.graphs import components
+from moodlens.operators.graphs import components, downward, drawn_together
 from moodlens.session import saved
 
 #: Words in a shingle, least similarity of a link, and least probability of finding one.
@@ -89,7 +90,7 @@ def _choose(paths: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return np.concatenate([p for p, _ in found]), np.concatenate([r for _, r in found])
 
 
-def _tokens(sketches: pd.Series) -> np.ndarray:
+def _tokens(sketches: Iterable[bytes]) -> np.ndarray:
     return np.frombuffer(b"".join(sketches), np.uint32).reshape(-1, TOKENS).astype(np.uint64)
 
 
@@ -147,7 +148,7 @@ def _roots(alike: np.ndarray) -> np.ndarray:
 def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Links between the sets of each bucket whose sketches agree; one link for each set joins all that belong together."""
     for bucket in _groups(batches, "path"):
-        tokens = np.frombuffer(b"".join(bucket["sketch"]), np.uint32).reshape(-1, TOKENS)
+        tokens = np.frombuffer(b"".join(bucket["sketch"]), np.uint16).reshape(-1, TOKENS)
         alike = (tokens[:, None] == tokens).sum(2) >= AGREE * TOKENS
         np.fill_diagonal(alike, False)
         if alike.any():
@@ -156,64 +157,97 @@ def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({"a": keys[linked], "b": keys[roots[linked]]})
 
 
+def _brief(sketches: pa.Array) -> pa.Array:
+    """Half of the bits of each token, enough to count those that agree."""
+    rows = _tokens(sketches.to_pylist()).astype(np.uint16)
+    return pa.array([row.tobytes() for row in rows], pa.binary())
+
+
 def candidate_links(sets: DataFrame, recall: float = RECALL) -> DataFrame:
     """Links (``a``, ``b``) that join all sets with similar sketches; ``sets`` has ``key`` and ``sketch``."""
     place = "path long, key long, origin long"
-    rows, links, crowds = saved(sets.mapInPandas(_split(repeats(recall)), place), "paths"), None, None
+    brief = saved(sets.select("key", F.arrow_udf(_brief, "binary")("sketch").alias("sketch")), "brief-sketches")
+    rows, found, crowds = saved(sets.mapInPandas(_split(repeats(recall)), place), "paths"), [], []
     for level in range(1, LEVELS + 1):
         sizes = saved(rows.groupBy("path").agg(F.count("key").alias("count"), F.max("origin").alias("origin"))
                       .where("count > 1"), "path-sizes")
         alike = (F.col("origin") > 0) & (F.col("count") > CROWDED * F.col("origin")) | F.lit(level == LEVELS)
         large = sizes.where(F.col("count") > BUCKET)
+        crowded = large.where(alike).select("path", F.ceil(F.col("count") / (BUCKET // 2)).alias("parts"))
         rows = rows.drop("origin")
-        buckets = rows.join(sizes.where(F.col("count") <= BUCKET).select("path"), "path")
-        # Near copies are compared in parts, each with the first of them, which ties most of them together.
-        crowd = rows.join(large.where(alike).select("path", F.ceil(F.col("count") / (BUCKET // 2)).alias("parts")), "path")
-        crowds = crowd.select("path", "key") if crowds is None else crowds.unionByName(crowd.select("path", "key"))
-        part = F.xxhash64("path", F.pmod(F.xxhash64("key"), "parts"))
-        heads = (crowd.groupBy("path").agg(F.min("key").alias("key"), F.max("parts").alias("parts"))
-                 .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))))
-        buckets = buckets.unionByName(crowd.select(part.alias("path"), "key").unionByName(
-            heads.select(F.xxhash64("path", "part").alias("path"), "key")).distinct())
-        found = _compared(buckets, sets)
-        links = found if links is None else links.unionByName(found)
+        found.append(rows.join(sizes.where(F.col("count") <= BUCKET).select("path"), "path").select("path", "key"))
+        if not crowded.isEmpty():
+            # Near copies are compared in parts, each with the first of them, which ties most of them together.
+            crowd = saved(rows.join(sized(crowded), "path"), "crowds")
+            crowds.append(crowd.select("key"))
+            part = F.xxhash64("path", F.pmod(F.xxhash64("key"), "parts"))
+            heads = (crowd.groupBy("path").agg(F.min("key").alias("key"), F.max("parts").alias("parts"))
+                     .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))))
+            found.append(crowd.select(part.alias("path"), "key").unionByName(
+                heads.select(F.xxhash64("path", "part").alias("path"), "key")).distinct())
         large = large.where(~alike).select("path", "count")
         if large.isEmpty():
             break
-        rows = saved(rows.join(sized(large), "path").join(sets, "key").mapInPandas(_split(0), place), "paths")
-    return _with_crowds(links, saved(crowds.distinct(), "crowds"), sets)
+        rows = saved(rows.join(sized(large), "path"), "large-buckets")
+        rows = saved(sets.join(sized(rows), "key").mapInPandas(_split(0), place), "paths")
+    links = _compared(reduce(DataFrame.unionByName, found), brief)
+    return _with_crowds(links, reduce(DataFrame.unionByName, crowds).distinct(), sets, brief) if crowds else links
 
 
-def _compared(buckets: DataFrame, sets: DataFrame) -> DataFrame:
-    found = buckets.join(sets, "key").repartition("path").sortWithinPartitions("path").mapInPandas(_compare, "a long, b long")
+def _compared(buckets: DataFrame, brief: DataFrame) -> DataFrame:
+    found = buckets.join(brief, "key").repartition("path").sortWithinPartitions("path").mapInPandas(_compare, "a long, b long")
     return saved(found.distinct(), "candidates")
 
 
-def _with_crowds(links: DataFrame, crowds: DataFrame, sets: DataFrame) -> DataFrame:
-    """``links``, and those that they lack between the sets of a crowd (``path``, ``key``).
+def _listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """A row for each token of each set; a token counts together with its place in the sketch."""
+    for batch in batches:
+        if len(batch):
+            tokens = _tokens(batch["sketch"]) | np.arange(TOKENS, dtype=np.uint64) << _U(32)
+            yield pd.DataFrame({"key": batch["key"].to_numpy().repeat(TOKENS), "family": batch["family"].to_numpy().repeat(TOKENS),
+                                "token": tokens.ravel().astype(np.int64)})
+
+
+def _with_crowds(links: DataFrame, crowds: DataFrame, sets: DataFrame, brief: DataFrame) -> DataFrame:
+    """Links that join what ``links`` do, and those that they lack between the sets of crowds (``key``).
 
-    Sets that links tie together need none between them. So every set outside
-    the largest family of its crowd is compared with the whole crowd, in blocks.
+    Sets that are linked to the same one, a family, need none between them. Sets of two
+    families can only agree in tokens that several families have. If ``least``
+    of these must agree, two sets share one even when each leaves out its
+    ``least`` - 1 most frequent ones. So only sets that share one of the rarer
+    tokens are compared, and no link is missed.
     """
-    if crowds.isEmpty():
-        return links
-    tied = components(links)
-    members = saved(crowds.join(tied, crowds["key"] == tied["node"], "left").select(
-        "path", "key", F.coalesce("root", "key").alias("family")), "crowd-members")
-    counts = members.groupBy("path", "family").agg(F.count("key").alias("n"))
-    open_crowds = saved(counts.groupBy("path").agg(F.max_by("family", F.struct("n", "family")).alias("main"), F.sum("n").alias("all"), F.max("n").alias("tied"))
-                        .where(F.col("all") > F.col("tied")), "open-crowds")
-    if open_crowds.isEmpty():
-        return links
+    least = math.ceil(AGREE * TOKENS)
+    links = downward(links)
+    links = drawn_together(links, links.count())
+    heads = links.groupBy(F.col("a").alias("key")).agg(F.min("b").alias("head"))
+    members = saved(crowds.join(heads, "key", "left").select("key", F.coalesce("head", "key").alias("family")), "crowd-members")
+    members = saved(sets.join(sized(members), "key"), "crowd-sketches")
+    tokens = members.mapInPandas(_listed, "key long, family long, token long")
+    shared = saved(tokens.groupBy("token").agg(F.count("key").alias("n"), F.min("family").alias("a"), F.max("family").alias("b"))
+                   .where("a < b").select("token", "n"), "shared-tokens")
+    held = tokens.join(sized(shared), "token").groupBy("key", "family").agg(F.array_sort(F.collect_list(F.struct("n", "token"))).alias("held"))
+    rare = saved(held.where(F.size("held") >= least).select(
+        "key", "family", F.explode(F.slice("held", F.lit(1), F.size("held") - (least - 1))["token"]).alias("path")), "rare-tokens")
+    return links.unionByName(_compared(_blocks(rare), brief.join(sized(members.select("key")), "key", "left_semi")))
+
+
+def _blocks(rows: DataFrame) -> DataFrame:
+    """Buckets (``path``, ``key``) of bounded size in which each two of ``rows`` with one path and different families meet."""
+    counts = rows.groupBy("path", "family").agg(F.count("key").alias("n"))
+    mixed = saved(counts.groupBy("path").agg(F.max_by("family", F.struct("n", "family")).alias("main"), F.sum("n").alias("all"), F.max("n").alias("most"))
+                  .where(F.col("all") > F.col("most")), "mixed-paths")
     half = BUCKET // 2
-    members = members.join(sized(open_crowds), "path").select(
+    rows = rows.join(sized(mixed), "path")
+    small = rows.where(F.col("all") <= BUCKET).select("path", "key")
+    # Every set outside the largest family meets all the others.
+    large = rows.where(F.col("all") > BUCKET).select(
         "path", "key", (F.col("family") != F.col("main")).alias("outside"),
-        F.ceil(F.col("all") / half).alias("parts"), F.ceil((F.col("all") - F.col("tied")) / half).alias("sides"))
+        F.ceil(F.col("all") / half).alias("parts"), F.ceil((F.col("all") - F.col("most")) / half).alias("sides"))
     part, side = (F.pmod(F.xxhash64("key"), n).alias(name) for name, n in (("part", "parts"), ("side", "sides")))
-    others = members.select("path", "key", part, F.explode(F.sequence(F.lit(0).cast("long"), F.col("sides") - 1)).alias("side"))
-    outside = members.where("outside").select("path", "key", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), side)
-    blocks = others.unionByName(outside).select(F.xxhash64("path", "part", "side").alias("path"), "key").distinct()
-    return links.unionByName(_compared(blocks, sets))
+    others = large.select("path", "key", part, F.explode(F.sequence(F.lit(0).cast("long"), F.col("sides") - 1)).alias("side"))
+    outside = large.where("outside").select("path", "key", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), side)
+    return small.unionByName(others.unionByName(outside).select(F.xxhash64("path", "part", "side").alias("path"), "key").distinct())
 
 
 def _verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

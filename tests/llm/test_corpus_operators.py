@@ -110,6 +110,26 @@ def test_no_link_of_a_crowd_is_lost(spark, monkeypatch):
     assert links == {frozenset((i, i + 1)) for i in range(0, 800, 2)}
 
 
+def test_comparisons_grow_in_step_with_a_crowd(spark, monkeypatch):
+    """Twice as many sketches that share some tokens, but too few for a link, take about twice as many rows."""
+    draw, compared, sizes = np.random.default_rng(5), similar._compared, []
+    common = draw.integers(0, 2**32, 40, dtype=np.uint32)
+    monkeypatch.setattr(similar, "LEVELS", 1)  # the first buckets are not split again
+
+    def counted(buckets, *rest):
+        sizes[-1] += buckets.count()
+        return compared(buckets, *rest)
+
+    monkeypatch.setattr(similar, "_compared", counted)
+    for n in (500, 2000):
+        own = [draw.integers(0, 2**32, 24, dtype=np.uint32) for _ in range(n // 2)]
+        rows = [(i, np.concatenate([own[i // 2], common]).tobytes()) for i in range(n)]
+        sizes.append(0)
+        links = similar.candidate_links(spark.createDataFrame(rows, "key long, sketch binary"), 0.4).collect()
+        assert {frozenset(r) for r in links} == {frozenset((i, i + 1)) for i in range(0, n, 2)}
+    assert sizes[1] < 6 * sizes[0]
+
+
 def test_components(spark):
     edges = [(i, i + 1) for i in range(0, 40)] + [(100, 7000), (7000, 50)]
     found = {r.node: r.root for r in graphs.components(spark.createDataFrame(edges, "a long, b long")).collect()}
